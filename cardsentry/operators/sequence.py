@@ -72,8 +72,15 @@ def with_lags(
             ).alias("_width"),
         )
     )
+    # The hot keys are an aggregate of at most (rows / hot_rows) keys, so
+    # collecting them is bounded; with none, the plain window is exact.
+    hot_keys = stats.collect()
+    if not hot_keys:
+        w = Window.partitionBy(key).orderBy(*_sort(order))
+        return df.withColumns({a: F.lag(c, off).over(w) for a, (c, off) in lags.items()})
+    stats = df.sparkSession.createDataFrame(hot_keys, stats.schema)
     tagged = (
-        df.join(stats, k.eqNullSafe(F.col("_hot_key")), "left")
+        df.join(F.broadcast(stats), k.eqNullSafe(F.col("_hot_key")), "left")
         .withColumn("_hot", F.col("_width").isNotNull())
         .withColumn(
             _BUCKET,
@@ -96,12 +103,11 @@ def with_lags(
     sources = (
         hot.select(F.col(key).alias("_src_key"), F.col(_BUCKET).alias("_target"))
         .distinct()
+        .withColumns({f"_p{i}": F.lag("_target", i).over(bw) for i in range(1, depth + 1)})
         .select(
             "_src_key",
             "_target",
-            F.explode(
-                F.array_compact(F.array(*[F.lag("_target", i).over(bw) for i in range(1, depth + 1)]))
-            ).alias("_source"),
+            F.explode(F.array_compact(F.array(*[F.col(f"_p{i}") for i in range(1, depth + 1)]))).alias("_source"),
         )
     )
     halo = (
