@@ -118,3 +118,23 @@ def load_blacklist_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "blacklist-strict")
     write_replace(blacklist_first(blacklist_rows(t.blacklist)), f"{root}/fact_blacklist")
     return spark.read.schema(BLACKLIST_FACT).parquet(f"{root}/fact_blacklist")
+
+
+def write_replace_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all cards as a table, then replace it with the cards that have an account."""
+    t = BankTables(spark, data_dir)
+    path = f"{new_run_dir(spark, 'tables')}/cards_copy"
+    write_replace(t.cards, path)
+    write_replace(t.cards.where(F.col("account").isNotNull()), path)
+    return spark.read.schema(t.cards.schema).parquet(path)
+
+
+def write_append_query(spark: SparkSession, data_dir: str, rerun_day: str = "2021-03-10") -> DataFrame:
+    """Append each day's transactions as its own partition, then rerun one day in place."""
+    t = BankTables(spark, data_dir)
+    path = f"{new_run_dir(spark, 'tables')}/transactions_by_day"
+    # Each batch_date lands in its own partition folder.
+    write_partitions(t.transactions, path, ["batch_date"])
+    # A rerun of one day replaces that day's partition only.
+    write_partitions(t.transactions.where(F.col("batch_date") == F.lit(rerun_day).cast("date")), path, ["batch_date"])
+    return spark.read.schema(TRANSACTIONS).parquet(path).select(*TX_COLUMNS)
