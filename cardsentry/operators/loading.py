@@ -33,11 +33,14 @@ def file_status(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
-    """One row per transaction_id with the batch_date of its first delivery."""
-    return transactions.groupBy("transaction_id").agg(
-        *[F.any_value(c).alias(c) for c in TX_COLUMNS if c not in ("transaction_id", "batch_date")],
-        F.min("batch_date").alias("batch_date"),
-    ).select(*TX_COLUMNS)
+    """One row per transaction_id with the values and batch_date of its first delivery."""
+    cols = [c for c in TX_COLUMNS if c != "transaction_id"]
+    return (
+        transactions.groupBy("transaction_id")
+        .agg(F.min_by(F.struct(*cols), "batch_date").alias("_first"))
+        .select("transaction_id", "_first.*")
+        .select(*TX_COLUMNS)
+    )
 
 
 def blacklist_rows(blacklist: DataFrame) -> DataFrame:

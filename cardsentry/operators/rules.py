@@ -43,26 +43,26 @@ def _date(d) -> F.Column:
     return F.lit(str(d)).cast("date")
 
 
-def transactions_once(transactions: DataFrame) -> DataFrame:
-    """One row per transaction_id, null cards dropped, with its first batch_date.
+def first_delivery(transactions: DataFrame) -> DataFrame:
+    """One row per transaction_id: the values of its earliest delivery (smallest batch_date).
 
-    Copies of a transaction differ only in batch_date, so the other columns
-    are taken from any copy. A hash aggregate by transaction_id, combined
-    map-side before the shuffle.
+    Rows sharing a transaction_id and batch_date are copies, so the pick is
+    deterministic. A hash aggregate by transaction_id, combined map-side
+    before the shuffle.
     """
+    cols = [c for c in transactions.columns if c not in ("transaction_id", "batch_date")]
     return (
-        transactions.where(F.col("card_num").isNotNull())
-        .groupBy("transaction_id")
-        .agg(
-            *[
-                F.any_value(c).alias(c)
-                for c in ("transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
-            ],
-            F.min("batch_date").alias("batch_date"),
-        )
+        transactions.groupBy("transaction_id")
+        .agg(F.min_by(F.struct(*cols, "batch_date"), "batch_date").alias("_first"))
+        .select("transaction_id", "_first.*")
     )
 
 
+def transactions_once(transactions: DataFrame) -> DataFrame:
+    """First deliveries of transactions, those without a card dropped."""
+    return first_delivery(transactions).where(F.col("card_num").isNotNull())
+
+
 def _as_written_report(rows: DataFrame, label: str, report_dt) -> DataFrame:
     return rows.select(
         F.to_date("transaction_date").alias("event_dt"),

@@ -229,3 +229,103 @@ def blacklist_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accounts row with its declared types."""
     return read_table(spark, data_dir, "accounts")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# queries above return.
+PROJECT_SQL = """
+SELECT transaction_id, transaction_date AS event_ts, CAST(transaction_date AS DATE) AS event_dt, card_num,
+       terminal, 'transaction' AS event_type, DATE '2021-03-28' AS report_dt
+FROM card_transactions
+"""
+FILTER_EXPIRED_SQL = "SELECT * FROM accounts WHERE valid_to < DATE '2021-03-28'"
+FILTER_BOOLEAN_SQL = """
+SELECT * FROM card_transactions
+WHERE oper_result = 'REJECT' AND (oper_type <> 'DEPOSIT' OR terminal IS NULL)
+"""
+FILTER_NULL_SQL = "SELECT * FROM bank_clients WHERE passport_valid_to IS NOT NULL"
+JOIN_INNER_SQL = """
+SELECT a.account, a.valid_to, c.client_id, c.passport_num, c.passport_valid_to
+FROM accounts a JOIN bank_clients c ON a.client = c.client_id
+"""
+JOIN_LEFT_SQL = """
+SELECT t.transaction_id, t.batch_date, t.card_num, k.account
+FROM card_transactions t LEFT JOIN cards k ON t.card_num = k.card_num
+"""
+JOIN_ANTI_SQL = """
+SELECT * FROM card_transactions t
+WHERE t.terminal IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM terminal_snapshots s WHERE s.terminal_id = t.terminal)
+"""
+JOIN_SEMI_SQL = """
+SELECT * FROM cards k WHERE EXISTS (SELECT 1 FROM card_transactions t WHERE t.card_num = k.card_num)
+"""
+DISTINCT_ROWS_SQL = """
+SELECT DISTINCT transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal
+FROM card_transactions
+"""
+CARDS_IN_SEVERAL_CITIES_SQL = """
+SELECT t.card_num, COUNT(DISTINCT s.terminal_city) AS n_cities
+FROM card_transactions t JOIN terminal_snapshots s ON s.terminal_id = t.terminal
+WHERE t.card_num IS NOT NULL AND s.terminal_city IS NOT NULL
+GROUP BY t.card_num HAVING COUNT(DISTINCT s.terminal_city) > 1
+"""
+_ONCE = """
+WITH tx AS (
+  SELECT transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY batch_date) AS rn FROM card_transactions)
+  WHERE rn = 1 AND card_num IS NOT NULL)
+"""
+PREVIOUS_TRANSACTION_SQL = _ONCE + """
+SELECT transaction_id, card_num, transaction_date,
+       lag(transaction_date) OVER w AS prev_date, lag(oper_result) OVER w AS prev_result,
+       lag(terminal) OVER w AS prev_terminal
+FROM tx WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)
+"""
+EARLIER_RESULTS_SQL = _ONCE + """
+SELECT transaction_id, card_num, lag(oper_result, 2) OVER w AS result_2, lag(oper_result, 3) OVER w AS result_3,
+       lag(transaction_date, 3) OVER w AS date_3
+FROM tx WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)
+"""
+GAP_SECONDS_SQL = _ONCE + """
+SELECT transaction_id, card_num,
+       date_diff('second', lag(transaction_date) OVER w, transaction_date) AS gap_seconds
+FROM tx WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)
+"""
+GAP_LIMITS_SQL = _ONCE + """
+SELECT transaction_id,
+       date_diff('second', lag(transaction_date) OVER w, transaction_date) < 3600 AS within_hour,
+       date_diff('second', lag(transaction_date, 3) OVER w, transaction_date) < 1800 AS within_30_min
+FROM tx WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)
+"""
+FULL_NAMES_SQL = """
+SELECT client_id, concat_ws(' ', last_name, first_name, patronymic) AS fio_lfp,
+       concat_ws(' ', first_name, last_name, patronymic) AS fio_flp
+FROM bank_clients
+"""
+BATCH_CLOCK_SQL = """
+SELECT DISTINCT batch_date, CAST(batch_date AS TIMESTAMP) AS batch_ts, batch_date AS report_dt FROM card_transactions
+"""
+AMOUNT_CASTS_SQL = """
+SELECT transaction_id, batch_date, CAST(transaction_date AS DATE) AS event_dt,
+       CASE WHEN regexp_matches(amount, '^-?[0-9]+([.,][0-9]{1,2})?$')
+            THEN TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18,2)) END AS amount_value
+FROM card_transactions
+"""
+LATE_DELIVERIES_SQL = """
+SELECT DISTINCT transaction_id, transaction_date, batch_date,
+       CAST(batch_date - CAST(transaction_date AS DATE) AS INTEGER) AS days_late
+FROM card_transactions WHERE batch_date > CAST(transaction_date AS DATE)
+"""
+REPEATED_DELIVERIES_SQL = """
+SELECT transaction_id, COUNT(*) AS n_rows, COUNT(DISTINCT batch_date) AS n_files,
+       MIN(batch_date) AS first_batch, MAX(batch_date) AS last_batch
+FROM card_transactions GROUP BY transaction_id HAVING COUNT(*) >= 2
+"""
+FIRST_LISTINGS_SQL = """
+SELECT b.passport, MIN(b.date) AS first_date, MIN(b.batch_date) AS first_batch, COUNT(*) AS n_rows,
+       COUNT(DISTINCT b.batch_date) AS n_files,
+       EXISTS (SELECT 1 FROM bank_clients c WHERE c.passport_num = b.passport) AS has_client
+FROM passport_blacklist b WHERE b.passport IS NOT NULL GROUP BY b.passport
+"""
+SCAN_ACCOUNTS_SQL = "SELECT * FROM accounts"

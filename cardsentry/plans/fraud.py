@@ -201,9 +201,7 @@ def join_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_history_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction (once) with the city and start of its terminal's live version."""
     t = BankTables(spark, data_dir)
-    once = t.transactions.groupBy("transaction_id").agg(
-        *[F.any_value(c).alias(c) for c in ("transaction_date", "card_num", "terminal")]
-    )
+    once = R.first_delivery(t.transactions.select("transaction_id", "transaction_date", "card_num", "terminal", "batch_date"))
     return join_live_version(once, strict_history(spark, data_dir), "terminal", "transaction_date").select(
         "transaction_id", "transaction_date", "card_num", "terminal_city", "start_dttm"
     )
@@ -218,3 +216,94 @@ def join_existence(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_paths_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     t = BankTables(spark, data_dir)
     return owner_paths(t.cards, t.accounts, t.clients)
+
+
+# Reference SQL (DuckDB) for the rules that need no terminal history.
+_CUTOFF = "DATE '2021-03-28'"
+PASSPORT_RULE_AS_WRITTEN_SQL = f"""
+WITH flagged AS (
+  SELECT * FROM bank_clients
+  WHERE (passport_valid_to < {_CUTOFF}
+         OR passport_num IN (SELECT passport FROM passport_blacklist WHERE passport IS NOT NULL))
+    AND passport_valid_to IS NOT NULL)
+SELECT CAST(transaction_date AS DATE) AS event_dt, passport_num AS passport, fio, phone,
+       'invalid passport' AS event_type, {_CUTOFF} AS report_dt
+FROM (SELECT DISTINCT f.passport_num, concat_ws(' ', f.last_name, f.first_name, f.patronymic) AS fio, f.phone,
+             t.transaction_date
+      FROM flagged f JOIN accounts a ON a.client = f.client_id JOIN cards k ON k.account = a.account
+      JOIN card_transactions t ON t.card_num = k.card_num)
+"""
+ACCOUNT_RULE_AS_WRITTEN_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS event_dt, passport_num AS passport, fio, phone,
+       'invalid account' AS event_type, {_CUTOFF} AS report_dt
+FROM (SELECT DISTINCT c.passport_num, concat_ws(' ', c.last_name, c.first_name, c.patronymic) AS fio, c.phone,
+             t.transaction_date
+      FROM accounts a LEFT JOIN bank_clients c ON a.client = c.client_id
+      JOIN cards k ON k.account = a.account JOIN card_transactions t ON t.card_num = k.card_num
+      WHERE a.valid_to < {_CUTOFF})
+"""
+REJECTS_RULE_AS_WRITTEN_SQL = f"""
+WITH l AS (
+  SELECT *, lag(oper_result, 1) OVER w AS r1, lag(oper_result, 2) OVER w AS r2, lag(oper_result, 3) OVER w AS r3,
+         lag(transaction_date, 3) OVER w AS t3
+  FROM card_transactions WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id))
+SELECT CAST(l.transaction_date AS DATE) AS event_dt, c.passport_num AS passport,
+       concat_ws(' ', c.first_name, c.last_name, c.patronymic) AS fio, c.phone,
+       'suspicious sum' AS event_type, {_CUTOFF} AS report_dt
+FROM l LEFT JOIN cards k ON k.card_num = l.card_num LEFT JOIN accounts a ON a.account = k.account
+LEFT JOIN bank_clients c ON c.client_id = a.client
+WHERE r1 = 'REJECT' AND r2 = 'REJECT' AND r3 = 'REJECT' AND date_diff('second', t3, l.transaction_date) <> 1800
+"""
+_STRICT_OWNERS = """
+tx AS (SELECT transaction_id, transaction_date, card_num, oper_result, terminal
+       FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY batch_date) AS rn FROM card_transactions)
+       WHERE rn = 1 AND card_num IS NOT NULL),
+owners AS (
+  SELECT DISTINCT k.card_num, a.valid_to, c.client_id, c.passport_num, c.passport_valid_to, c.phone,
+         concat_ws(' ', c.last_name, c.first_name, c.patronymic) AS fio
+  FROM (SELECT DISTINCT card_num, account FROM cards WHERE card_num IS NOT NULL) k
+  LEFT JOIN (SELECT DISTINCT account, valid_to, client FROM accounts) a ON a.account = k.account
+  LEFT JOIN (SELECT DISTINCT * FROM bank_clients) c ON c.client_id = a.client)
+"""
+_STRICT_OUT = f"""
+SELECT DISTINCT h.transaction_id, h.transaction_date AS event_ts, CAST(h.transaction_date AS DATE) AS event_dt,
+       h.passport_num AS passport, COALESCE(h.fio, '') AS fio, h.phone, '{{label}}' AS event_type,
+       {_CUTOFF} AS report_dt
+FROM hits h
+"""
+PASSPORT_RULE_STRICT_SQL = "WITH " + _STRICT_OWNERS + """,
+listed AS (SELECT passport, MIN(date) AS first_listed FROM passport_blacklist
+           WHERE date IS NOT NULL AND passport IS NOT NULL GROUP BY passport),
+hits AS (
+  SELECT t.transaction_id, t.transaction_date, o.passport_num, o.fio, o.phone
+  FROM tx t JOIN owners o ON o.card_num = t.card_num LEFT JOIN listed l ON l.passport = o.passport_num
+  WHERE o.client_id IS NOT NULL
+    AND (CAST(t.transaction_date AS DATE) > o.passport_valid_to OR CAST(t.transaction_date AS DATE) >= l.first_listed))
+""" + _STRICT_OUT.replace("{label}", "invalid passport")
+ACCOUNT_RULE_STRICT_SQL = "WITH " + _STRICT_OWNERS + """,
+hits AS (
+  SELECT t.transaction_id, t.transaction_date, o.passport_num, o.fio, o.phone
+  FROM tx t JOIN owners o ON o.card_num = t.card_num
+  WHERE o.valid_to < CAST(t.transaction_date AS DATE))
+""" + _STRICT_OUT.replace("{label}", "invalid account")
+REJECTS_RULE_STRICT_SQL = "WITH " + _STRICT_OWNERS + """,
+l AS (
+  SELECT *, lag(oper_result, 1) OVER w AS r1, lag(oper_result, 2) OVER w AS r2, lag(oper_result, 3) OVER w AS r3,
+         lag(transaction_date, 3) OVER w AS t3
+  FROM tx WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)),
+hits AS (
+  SELECT l.transaction_id, l.transaction_date, o.passport_num, o.fio, o.phone
+  FROM l LEFT JOIN owners o ON o.card_num = l.card_num
+  WHERE r1 = 'REJECT' AND r2 = 'REJECT' AND r3 = 'REJECT' AND date_diff('second', t3, l.transaction_date) < 1800)
+""" + _STRICT_OUT.replace("{label}", "suspicious sum")
+CARD_OWNERS_SQL = """
+SELECT DISTINCT k.card_num, k.account, c.client_id, c.passport_num,
+       concat_ws(' ', c.last_name, c.first_name, c.patronymic) AS fio, c.phone
+FROM cards k LEFT JOIN accounts a ON a.account = k.account LEFT JOIN bank_clients c ON c.client_id = a.client
+WHERE k.card_num IS NOT NULL
+"""
+LISTED_OR_EXPIRED_SQL = """
+SELECT * FROM bank_clients
+WHERE passport_valid_to < DATE '2021-03-28'
+   OR passport_num IN (SELECT passport FROM passport_blacklist WHERE passport IS NOT NULL)
+"""

@@ -87,3 +87,44 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction file: rows validation would reject or flag, and whether the file is rejected."""
     t = BankTables(spark, data_dir)
     return file_checks(t.transactions, t.cards, t.snapshots)
+
+
+# Reference SQL (DuckDB) for the checks above.
+KEY_VIOLATIONS_SQL = """
+SELECT 'bank_clients' AS table_name, CAST(NULL AS DATE) AS snapshot_date, client_id AS key_value,
+       COUNT(*) AS n_rows, COUNT(DISTINCT c) AS n_distinct_rows
+FROM bank_clients c GROUP BY client_id HAVING client_id IS NULL OR COUNT(*) >= 2
+UNION ALL
+SELECT 'accounts', NULL, account, COUNT(*), COUNT(DISTINCT a) FROM accounts a
+GROUP BY account HAVING account IS NULL OR COUNT(*) >= 2
+UNION ALL
+SELECT 'cards', NULL, card_num, COUNT(*), COUNT(DISTINCT k) FROM cards k
+GROUP BY card_num HAVING card_num IS NULL OR COUNT(*) >= 2
+UNION ALL
+SELECT 'terminal_snapshots', snapshot_date, terminal_id, COUNT(*), COUNT(DISTINCT s) FROM terminal_snapshots s
+GROUP BY snapshot_date, terminal_id HAVING terminal_id IS NULL OR COUNT(*) >= 2
+"""
+ORPHAN_REFERENCES_SQL = """
+SELECT 'accounts' AS table_name, client AS ref_value, COUNT(*) AS n_rows, CAST(NULL AS DATE) AS first_batch_date
+FROM accounts a WHERE client IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bank_clients c WHERE c.client_id = a.client)
+GROUP BY client
+UNION ALL
+SELECT 'cards', account, COUNT(*), NULL FROM cards k
+WHERE account IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account = k.account) GROUP BY account
+UNION ALL
+SELECT 'card_transactions', card_num, COUNT(*), MIN(batch_date) FROM card_transactions t
+WHERE card_num IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cards k WHERE k.card_num = t.card_num) GROUP BY card_num
+"""
+FILE_QUARANTINE_SQL = """
+WITH first_file AS (SELECT transaction_id, MIN(batch_date) AS first_batch FROM card_transactions GROUP BY 1),
+new_ids AS (SELECT first_batch AS batch_date, COUNT(*) AS n FROM first_file GROUP BY 1)
+SELECT t.batch_date, COUNT(*) AS n_rows,
+  COUNT(*) FILTER (WHERE t.card_num IS NULL) AS n_null_card,
+  COUNT(*) FILTER (WHERE t.card_num IS NOT NULL AND t.card_num NOT IN (SELECT card_num FROM cards WHERE card_num IS NOT NULL)) AS n_unknown_card,
+  COUNT(*) FILTER (WHERE t.terminal IS NULL) AS n_null_terminal,
+  COUNT(*) FILTER (WHERE t.terminal IS NOT NULL AND t.terminal NOT IN (SELECT terminal_id FROM terminal_snapshots WHERE terminal_id IS NOT NULL)) AS n_unknown_terminal,
+  COUNT(*) - COALESCE(ANY_VALUE(n.n), 0) AS n_repeated,
+  COUNT(*) FILTER (WHERE t.card_num IS NOT NULL AND t.card_num NOT IN (SELECT card_num FROM cards WHERE card_num IS NOT NULL)) > 0 AS file_rejected
+FROM card_transactions t LEFT JOIN new_ids n ON n.batch_date = t.batch_date
+GROUP BY t.batch_date
+"""

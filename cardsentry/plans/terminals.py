@@ -275,3 +275,24 @@ def join_residual(spark: SparkSession, data_dir: str) -> DataFrame:
         "old_address", F.col("terminal_address").alias("new_address"),
         "old_type", F.col("terminal_type").alias("new_type"),
     )
+
+
+# Reference SQL (DuckDB) for the list-only queries above.
+FILL_DEFAULTS_SQL = """
+SELECT terminal_id, terminal_type, terminal_city, terminal_address, CAST(snapshot_date AS TIMESTAMP) AS start_dttm,
+       TIMESTAMP '2999-12-31 23:59:59' AS end_dttm, 0 AS deleted_flg
+FROM terminal_snapshots
+"""
+CLOSING_TIMES_SQL = """
+SELECT DISTINCT snapshot_date, CAST(snapshot_date AS TIMESTAMP) AS batch_ts,
+       CAST(snapshot_date AS TIMESTAMP) - INTERVAL 1 SECOND AS close_ts
+FROM terminal_snapshots
+"""
+CONSECUTIVE_DAY_CHANGES_SQL = """
+SELECT n.snapshot_date, n.terminal_id, o.terminal_city AS old_city, n.terminal_city AS new_city,
+       o.terminal_address AS old_address, n.terminal_address AS new_address,
+       o.terminal_type AS old_type, n.terminal_type AS new_type
+FROM terminal_snapshots n JOIN terminal_snapshots o
+  ON o.snapshot_date = n.snapshot_date - INTERVAL 1 DAY AND o.terminal_id = n.terminal_id
+WHERE o.terminal_type <> n.terminal_type OR o.terminal_city <> n.terminal_city OR o.terminal_address <> n.terminal_address
+"""

@@ -138,3 +138,44 @@ def write_append_query(spark: SparkSession, data_dir: str, rerun_day: str = "202
     # A rerun of one day replaces that day's partition only.
     write_partitions(t.transactions.where(F.col("batch_date") == F.lit(rerun_day).cast("date")), path, ["batch_date"])
     return spark.read.schema(TRANSACTIONS).parquet(path).select(*TX_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the loads that have a closed form.
+BLACKLIST_APPEND_SQL = "SELECT date AS date_bl, passport AS passport_num, batch_date FROM passport_blacklist"
+BLACKLIST_FIRST_SQL = """
+SELECT MIN(date) AS date_bl, passport AS passport_num, MIN(batch_date) AS batch_date
+FROM passport_blacklist WHERE passport IS NOT NULL GROUP BY passport
+"""
+_BAD_FILES = """
+bad AS (
+  SELECT DISTINCT batch_date FROM card_transactions t
+  WHERE (t.card_num IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cards k WHERE k.card_num = t.card_num))
+     OR length(transaction_id) > 128 OR length(amount) > 128 OR length(card_num) > 128
+     OR length(oper_type) > 128 OR length(oper_result) > 128 OR length(terminal) > 128)
+"""
+TRANSACTIONS_UNTIL_FIRST_BAD_FILE_SQL = "WITH " + _BAD_FILES + """
+SELECT * FROM card_transactions
+WHERE batch_date < COALESCE((SELECT MIN(batch_date) FROM bad), DATE '9999-12-31')
+"""
+TRANSACTIONS_ONCE_FROM_GOOD_FILES_SQL = "WITH " + _BAD_FILES + """
+SELECT transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal, batch_date
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY batch_date) AS rn
+      FROM card_transactions WHERE batch_date NOT IN (SELECT batch_date FROM bad))
+WHERE rn = 1
+"""
+DIMENSION_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'bank_clients' AS table_name, client_id AS key_value, 'primary_key' AS rule FROM bank_clients
+  GROUP BY client_id HAVING client_id IS NULL OR COUNT(*) >= 2
+  UNION ALL SELECT 'accounts', account, 'primary_key' FROM accounts GROUP BY account HAVING account IS NULL OR COUNT(*) >= 2
+  UNION ALL SELECT 'cards', card_num, 'primary_key' FROM cards GROUP BY card_num HAVING card_num IS NULL OR COUNT(*) >= 2
+  UNION ALL SELECT 'accounts', account, 'foreign_key' FROM accounts a
+    WHERE client IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bank_clients c WHERE c.client_id = a.client)
+  UNION ALL SELECT 'cards', card_num, 'foreign_key' FROM cards k
+    WHERE account IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account = k.account)
+  UNION ALL SELECT 'bank_clients', client_id, 'length' FROM bank_clients
+    WHERE length(client_id) > 128 OR length(last_name) > 128 OR length(first_name) > 128
+       OR length(patronymic) > 128 OR length(passport_num) > 128 OR length(phone) > 128
+  UNION ALL SELECT 'accounts', account, 'length' FROM accounts WHERE length(account) > 128 OR length(client) > 128
+  UNION ALL SELECT 'cards', card_num, 'length' FROM cards WHERE length(card_num) > 128 OR length(account) > 128)
+"""

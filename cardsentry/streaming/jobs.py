@@ -76,11 +76,8 @@ class TransactionStore:
         new = (
             good.join(earlier.select("transaction_id"), "transaction_id", "left_anti")
             .groupBy("transaction_id")
-            .agg(
-                *[F.any_value(c).alias(c) for c in TX_COLUMNS if c not in ("transaction_id", "batch_date")],
-                F.min("batch_date").alias("batch_date"),
-                F.any_value("event_day").alias("event_day"),
-            )
+            .agg(F.min_by(F.struct(*[c for c in TX_COLUMNS if c != "transaction_id"], "event_day"), "batch_date").alias("_f"))
+            .select("transaction_id", "_f.*")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         write_partitions(new.select(*[f.name for f in FACT_SCHEMA.fields]), self.facts_path, ["event_day", "batch_id"])
