@@ -414,9 +414,9 @@ _AS_WRITTEN_SCHEMA = (
 def _as_written_replay(days: list):
     """Per-terminal replay of the original merge over its daily list rows (pandas).
 
-    Each group holds one terminal's list rows of every day (a few per day),
-    so the state machine below runs on small groups while Spark shuffles and
-    parallelises by terminal.
+    Each group holds the list rows of the terminals of one hash bucket (a few
+    rows per terminal and day); the state machine runs per terminal inside
+    it, while Spark shuffles and parallelises by bucket.
     """
     import datetime as _dt
 
@@ -428,8 +428,7 @@ def _as_written_replay(days: list):
     def differs(v, s):
         return any(a is not None and b is not None and a != b for a, b in zip(v, s))
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["terminal_id"].iloc[0]
+    def replay_key(key, pdf: pd.DataFrame) -> list:
         by_day: dict = {}
         for row in pdf.itertuples(index=False):
             vals = tuple(None if pd.isna(x) else x for x in (row.terminal_type, row.terminal_city, row.terminal_address))
@@ -462,6 +461,12 @@ def _as_written_replay(days: list):
             v, v_start, v_flag = nxt, b, flag
         for vals, m in v.items():
             out.append((key, *vals, v_start, open_end_value, v_flag, m))
+        return out
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for key, group in pdf.groupby("terminal_id", sort=False):
+            out.extend(replay_key(key, group))
         return pd.DataFrame(
             out,
             columns=["terminal_id", "terminal_type", "terminal_city", "terminal_address",
@@ -471,10 +476,15 @@ def _as_written_replay(days: list):
     return replay
 
 
-def rebuild_as_written_history(snapshots: DataFrame, days: list) -> DataFrame:
+# Hash buckets of terminals replayed per pandas call; raise for more terminals.
+REPLAY_BUCKETS = 256
+
+
+def rebuild_as_written_history(snapshots: DataFrame, days: list, buckets: int = REPLAY_BUCKETS) -> DataFrame:
     """The original merge's history after ``days`` (sorted list days), in one pass.
 
-    Terminals with a key are replayed per terminal (grouped map). List rows
+    Terminals with a key are replayed per terminal (grouped map over hash
+    buckets of terminals). List rows
     with a null key never match anything, so each stays open and is copied as
     a tombstone on every later day: a row first listed on day i with k
     identical copies has, on the j-th later day, a tombstone with k * 2^(j-1)
@@ -485,7 +495,8 @@ def rebuild_as_written_history(snapshots: DataFrame, days: list) -> DataFrame:
     counted = snapshots.groupBy("snapshot_date", *TERMINAL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     keyed = (
         counted.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
+        .withColumn("_bucket", F.pmod(F.xxhash64(KEY), F.lit(buckets)))
+        .groupBy("_bucket")
         .applyInPandas(_as_written_replay(list(days)), _AS_WRITTEN_SCHEMA)
     )
     calendar = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "day_index int, day date")

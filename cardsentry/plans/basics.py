@@ -107,7 +107,10 @@ def count_distinct_having(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions_once(_t(spark, data_dir).transactions)
+    tx = _t(spark, data_dir).transactions
+    return transactions_once(
+        tx.select("transaction_id", "transaction_date", "card_num", "oper_result", "terminal", "batch_date")
+    )
 
 
 def lag_previous(spark: SparkSession, data_dir: str, hot_rows: int | None = HOT_ROWS) -> DataFrame:

@@ -21,7 +21,9 @@ QUANTILE_ACCURACY = 10_000
 def approx_cities_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct cities of each card's located transactions."""
     t = BankTables(spark, data_dir)
-    tx = transactions_once(t.transactions).select("transaction_id", "transaction_date", "card_num", "terminal")
+    tx = transactions_once(
+        t.transactions.select("transaction_id", "transaction_date", "card_num", "terminal", "batch_date")
+    ).drop("batch_date")
     located = join_live_version(tx, strict_history(spark, data_dir), "terminal", "transaction_date")
     return (
         located.where(F.col("terminal_city").isNotNull())
@@ -43,7 +45,8 @@ def approx_cards_per_terminal_day(spark: SparkSession, data_dir: str) -> DataFra
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, estimated median and 99th percentile of amounts per operation type."""
     t = BankTables(spark, data_dir)
-    values = transactions_once(t.transactions).select("oper_type", amount_value("amount").alias("v")).where(
+    once = transactions_once(t.transactions.select("transaction_id", "card_num", "oper_type", "amount", "batch_date"))
+    values = once.select("oper_type", amount_value("amount").alias("v")).where(
         F.col("v").isNotNull()
     )
     q = F.percentile_approx("v", [0.5, 0.99], QUANTILE_ACCURACY)

@@ -84,9 +84,13 @@ def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- strict
 
 
-def _strict_inputs(spark: SparkSession, data_dir: str):
+# Transaction columns the strict rules read; the rest are pruned at the scan.
+RULE_COLUMNS = ["transaction_id", "transaction_date", "card_num", "terminal", "oper_result", "batch_date"]
+
+
+def _strict_inputs(spark: SparkSession, data_dir: str, columns=RULE_COLUMNS):
     t = BankTables(spark, data_dir)
-    return t, R.transactions_once(t.transactions)
+    return t, R.transactions_once(t.transactions.select(*columns))
 
 
 def fraud_passport_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +169,7 @@ def card_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its owners and the city of its terminal's live version."""
-    t, tx = _strict_inputs(spark, data_dir)
+    t, tx = _strict_inputs(spark, data_dir, RULE_COLUMNS + ["oper_type"])
     located = join_live_version(
         tx.select("transaction_id", "transaction_date", "card_num", "oper_type", "oper_result", "terminal"),
         strict_history(spark, data_dir), "terminal", "transaction_date",
