@@ -154,14 +154,20 @@ def _owners_as_written(cards, accounts, clients) -> DataFrame:
     )
 
 
-def _attach_owners_as_written(flagged: DataFrame, cards, accounts, clients) -> DataFrame:
-    """One row per flagged row and owner path; no path gives null owner values."""
-    owners = _owners_as_written(cards, accounts, clients)
+def _attach_owners_as_written(flagged: DataFrame, cards, accounts, clients, paths=None) -> DataFrame:
+    """One row per flagged row and owner path; no path gives null owner values.
+
+    ``paths`` is a stored ``owner_paths(..., distinct=False)`` lookup, if any.
+    """
+    if paths is not None:
+        owners = paths.select(F.col("card_num").alias("_o_card"), "passport_num", F.col("fio_flp").alias("fio"), "phone")
+    else:
+        owners = _owners_as_written(cards, accounts, clients)
     j = flagged.join(owners, F.col("card_num") == F.col("_o_card"), "left")
     return j.withColumn("fio", F.coalesce(F.col("fio"), F.lit("")))
 
 
-def fraud_city(clients, accounts, cards, transactions, history, report_dt, hot_rows=HOT_ROWS) -> DataFrame:
+def fraud_city(clients, accounts, cards, transactions, history, report_dt, hot_rows=HOT_ROWS, paths=None) -> DataFrame:
     """Consecutive uses of a card in different cities, as written (no working time limit).
 
     Each transaction is paired with every history row of its terminal,
@@ -188,7 +194,7 @@ def fraud_city(clients, accounts, cards, transactions, history, report_dt, hot_r
         & F.col("_prev_city").isNotNull()
         & (F.col("terminal_city") != F.col("_prev_city"))
     ).select("card_num", "transaction_date")
-    rows = _attach_owners_as_written(flagged, cards, accounts, clients)
+    rows = _attach_owners_as_written(flagged, cards, accounts, clients, paths)
     return _as_written_report(rows, LABEL_CITY, report_dt)
 
 
@@ -210,7 +216,7 @@ def _three_rejects() -> F.Column:
     return (F.col("_r1") == REJECT) & (F.col("_r2") == REJECT) & (F.col("_r3") == REJECT)
 
 
-def fraud_rejects(clients, accounts, cards, transactions, report_dt, hot_rows=HOT_ROWS) -> DataFrame:
+def fraud_rejects(clients, accounts, cards, transactions, report_dt, hot_rows=HOT_ROWS, paths=None) -> DataFrame:
     """A row following three rejected rows on its card, span not exactly 30 minutes, as written.
 
     Every row counts, repeats included, and rows with a null card form one group.
@@ -220,7 +226,7 @@ def fraud_rejects(clients, accounts, cards, transactions, report_dt, hot_rows=HO
     )
     gap = seconds_between(F.col("transaction_date"), F.col("_t3"))
     flagged = lagged.where(_three_rejects() & (gap != HALF_HOUR)).select("card_num", "transaction_date")
-    rows = _attach_owners_as_written(flagged, cards, accounts, clients)
+    rows = _attach_owners_as_written(flagged, cards, accounts, clients, paths)
     return _as_written_report(rows, LABEL_REJECTS, report_dt)
 
 
@@ -231,8 +237,15 @@ def _owners_strict(cards, accounts, clients) -> DataFrame:
     return owner_paths(cards, accounts, clients).withColumnRenamed("card_num", "_o_card")
 
 
-def _attach_owners_strict(flagged: DataFrame, cards, accounts, clients) -> DataFrame:
-    owners = _owners_strict(cards, accounts, clients).select("_o_card", "passport_num", "fio", "phone")
+def _owners(owners, cards, accounts, clients) -> DataFrame:
+    """A stored owner lookup (``owner_paths`` output) if given, else computed from the dimensions."""
+    if owners is not None:
+        return owners.withColumnRenamed("card_num", "_o_card")
+    return _owners_strict(cards, accounts, clients)
+
+
+def _attach_owners_strict(flagged: DataFrame, cards, accounts, clients, owners=None) -> DataFrame:
+    owners = _owners(owners, cards, accounts, clients).select("_o_card", "passport_num", "fio", "phone")
     j = flagged.join(owners, F.col("card_num") == F.col("_o_card"), "left")
     return j.withColumn("fio", F.coalesce(F.col("fio"), F.lit("")))
 
@@ -246,10 +259,10 @@ def first_listing(blacklist: DataFrame) -> DataFrame:
     )
 
 
-def fraud_passport_strict(clients, accounts, cards, tx_once, blacklist, report_dt) -> DataFrame:
+def fraud_passport_strict(clients, accounts, cards, tx_once, blacklist, report_dt, owners=None) -> DataFrame:
     """Transactions made after the owner's passport expired, or on or after its first listing."""
     owners = (
-        _owners_strict(cards, accounts, clients)
+        _owners(owners, cards, accounts, clients)
         .where(F.col("client_id").isNotNull())
         .join(first_listing(blacklist), F.col("passport_num") == F.col("passport"), "left")
         .where(F.col("passport_valid_to").isNotNull() | F.col("first_listed").isNotNull())
@@ -262,10 +275,10 @@ def fraud_passport_strict(clients, accounts, cards, tx_once, blacklist, report_d
     return _strict_report(hits, LABEL_PASSPORT, report_dt)
 
 
-def fraud_account_strict(clients, accounts, cards, tx_once, report_dt) -> DataFrame:
+def fraud_account_strict(clients, accounts, cards, tx_once, report_dt, owners=None) -> DataFrame:
     """Transactions made after their card's account had expired."""
     owners = (
-        _owners_strict(cards, accounts, clients)
+        _owners(owners, cards, accounts, clients)
         .where(F.col("valid_to").isNotNull())
         .select("_o_card", "valid_to", "passport_num", "fio", "phone")
     )
@@ -280,7 +293,7 @@ def transactions_with_city(tx_once: DataFrame, history: DataFrame) -> DataFrame:
     return join_live_version(tx_once, history, "terminal", "transaction_date")
 
 
-def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, hot_rows=HOT_ROWS) -> DataFrame:
+def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, hot_rows=HOT_ROWS, owners=None) -> DataFrame:
     """A card used in another city less than an hour after its previous located transaction."""
     located = transactions_with_city(
         tx_once.select("transaction_id", "transaction_date", "card_num", "terminal"), history
@@ -293,18 +306,18 @@ def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, hot
         (F.col("terminal_city") != F.col("_prev_city"))
         & (seconds_between(F.col("transaction_date"), F.col("_prev_ts")) < HOUR)
     ).select("transaction_id", "transaction_date", "card_num")
-    rows = _attach_owners_strict(flagged, cards, accounts, clients)
+    rows = _attach_owners_strict(flagged, cards, accounts, clients, owners)
     return _strict_report(rows, LABEL_CITY, report_dt)
 
 
-def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, hot_rows=HOT_ROWS) -> DataFrame:
+def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, hot_rows=HOT_ROWS, owners=None) -> DataFrame:
     """A transaction following three rejections on its card within less than 30 minutes."""
     lagged = reject_lags(tx_once.select("transaction_id", "transaction_date", "card_num", "oper_result"), hot_rows)
     gap = seconds_between(F.col("transaction_date"), F.col("_t3"))
     flagged = lagged.where(_three_rejects() & (gap < HALF_HOUR)).select(
         "transaction_id", "transaction_date", "card_num"
     )
-    rows = _attach_owners_strict(flagged, cards, accounts, clients)
+    rows = _attach_owners_strict(flagged, cards, accounts, clients, owners)
     return _strict_report(rows, LABEL_REJECTS, report_dt)
 
 

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from cardsentry.operators import rules as R
 from cardsentry.operators.history_store import HistoryStore, as_written_merge, strict_merge
 from cardsentry.operators.loading import TX_COLUMNS, blacklist_first, blacklist_rows, file_status
+from cardsentry.operators.owners import owner_paths
 from cardsentry.plans.warehouse import load_dimensions_to
 from cardsentry.schemas import BLACKLIST_FACT, REPORT, STRICT_REPORT, TRANSACTIONS
 from cardsentry.session import new_run_dir
-from cardsentry.sources.sinks import path_exists, read_or_empty, write_partitions
+from cardsentry.sources.sinks import path_exists, read_or_empty, write_partitions, write_replace
 from cardsentry.sources.tables import BankTables
 
 AS_OF = dt.date(2021, 3, 28)
@@ -80,8 +81,13 @@ class DailyJob:
     def run(self, days: list[dt.date], hook: StepHook | None = None) -> DataFrame:
         """Run ``days`` in order, skipping days already done; return the report."""
         hook = hook or (lambda day, step: None)
-        if not path_exists(self.spark, self._p("dim_cards")):
+        if not path_exists(self.spark, self._p("dim_card_owner")):
             load_dimensions_to(self.spark, self.src.data_dir, self.root)
+            # The card -> account -> client walk, stored once per load of the dimensions.
+            owners = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"))
+            write_replace(owners, self._p("dim_card_owner"))
+            paths = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"), distinct=False)
+            write_replace(paths, self._p("dim_card_owner_paths"))
             hook(days[0], "dimensions")
         done = self.done_days()
         previous = None
@@ -139,11 +145,12 @@ class DailyJob:
             F.col("date_bl").alias("date"), F.col("passport_num").alias("passport"), "batch_date"
         )
         history = self.history.history_after(day)
+        paths = self.spark.read.parquet(self._p("dim_card_owner_paths"))
         return (
             R.fraud_passport(clients, accounts, cards, facts, bl, self.as_of, day)
             .unionByName(R.fraud_account(clients, accounts, cards, facts, self.as_of, day))
-            .unionByName(R.fraud_city(clients, accounts, cards, facts, history, day))
-            .unionByName(R.fraud_rejects(clients, accounts, cards, facts, day))
+            .unionByName(R.fraud_city(clients, accounts, cards, facts, history, day, paths=paths))
+            .unionByName(R.fraud_rejects(clients, accounts, cards, facts, day, paths=paths))
         )
 
     def _strict_alerts(self, day: dt.date) -> DataFrame:
@@ -172,11 +179,12 @@ class DailyJob:
             F.col("date_bl").alias("date"), F.col("passport_num").alias("passport")
         )
         history = self.history.history_after(day)
+        owners = self.spark.read.parquet(self._p("dim_card_owner"))
         alerts = (
-            R.fraud_passport_strict(clients, accounts, cards, batch, bl, day)
-            .unionByName(R.fraud_account_strict(clients, accounts, cards, batch, day))
-            .unionByName(R.fraud_city_strict(clients, accounts, cards, context, history, day))
-            .unionByName(R.fraud_rejects_strict(clients, accounts, cards, context, day))
+            R.fraud_passport_strict(clients, accounts, cards, batch, bl, day, owners=owners)
+            .unionByName(R.fraud_account_strict(clients, accounts, cards, batch, day, owners=owners))
+            .unionByName(R.fraud_city_strict(clients, accounts, cards, context, history, day, owners=owners))
+            .unionByName(R.fraud_rejects_strict(clients, accounts, cards, context, day, owners=owners))
         )
         return alerts.join(batch.select("transaction_id"), "transaction_id", "left_semi")
 
