@@ -81,7 +81,8 @@ def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards with at least one transaction (each card row at most once)."""
     t = _t(spark, data_dir)
-    used = t.transactions.select("card_num")
+    # Distinct cards first: the aggregate combines map-side, so a hot card is one row.
+    used = t.transactions.select("card_num").distinct()
     return t.cards.join(used, "card_num", "left_semi")
 
 

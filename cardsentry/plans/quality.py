@@ -60,23 +60,40 @@ def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_checks(transactions: DataFrame, cards: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per transaction file: row counts that validation would reject or flag."""
+    """Per transaction file: row counts that validation would reject or flag.
+
+    Rows are counted per (file, card) and per (file, terminal) before the
+    reference checks, so a card or terminal with very many rows reaches the
+    join as one row per file.
+    """
     known_cards = cards.where(F.col("card_num").isNotNull()).select(F.col("card_num").alias("_kc")).distinct()
     known_terms = snapshots.where(F.col("terminal_id").isNotNull()).select(F.col("terminal_id").alias("_kt")).distinct()
-    first_file = transactions.groupBy("transaction_id").agg(F.min("batch_date").alias("_first"))
-    flagged = (
-        transactions.join(known_cards, F.col("card_num") == F.col("_kc"), "left")
-        .join(known_terms, F.col("terminal") == F.col("_kt"), "left")
+    by_card = (
+        transactions.groupBy("batch_date", "card_num").agg(F.count(F.lit(1)).alias("_n"))
+        .join(known_cards, F.col("card_num") == F.col("_kc"), "left")
+        .groupBy("batch_date")
+        .agg(
+            F.sum("_n").alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("card_num").isNull(), F.col("_n"))), F.lit(0)).alias("n_null_card"),
+            F.coalesce(
+                F.sum(F.when(F.col("card_num").isNotNull() & F.col("_kc").isNull(), F.col("_n"))), F.lit(0)
+            ).alias("n_unknown_card"),
+        )
     )
-    per_file = flagged.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("card_num").isNull(), 1)).alias("n_null_card"),
-        F.count(F.when(F.col("card_num").isNotNull() & F.col("_kc").isNull(), 1)).alias("n_unknown_card"),
-        F.count(F.when(F.col("terminal").isNull(), 1)).alias("n_null_terminal"),
-        F.count(F.when(F.col("terminal").isNotNull() & F.col("_kt").isNull(), 1)).alias("n_unknown_terminal"),
+    by_terminal = (
+        transactions.groupBy("batch_date", "terminal").agg(F.count(F.lit(1)).alias("_n"))
+        .join(known_terms, F.col("terminal") == F.col("_kt"), "left")
+        .groupBy("batch_date")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("terminal").isNull(), F.col("_n"))), F.lit(0)).alias("n_null_terminal"),
+            F.coalesce(
+                F.sum(F.when(F.col("terminal").isNotNull() & F.col("_kt").isNull(), F.col("_n"))), F.lit(0)
+            ).alias("n_unknown_terminal"),
+        )
     )
+    first_file = transactions.groupBy("transaction_id").agg(F.min("batch_date").alias("_first"))
     new_ids = first_file.groupBy(F.col("_first").alias("batch_date")).agg(F.count(F.lit(1)).alias("_new_ids"))
-    return per_file.join(new_ids, "batch_date", "left").select(
+    return by_card.join(by_terminal, "batch_date").join(new_ids, "batch_date", "left").select(
         "batch_date", "n_rows", "n_null_card", "n_unknown_card", "n_null_terminal", "n_unknown_terminal",
         (F.col("n_rows") - F.coalesce(F.col("_new_ids"), F.lit(0))).alias("n_repeated"),
         (F.col("n_unknown_card") > 0).alias("file_rejected"),
