@@ -118,13 +118,22 @@ def fraud_rejects_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strict rules over shared inputs.
+
+    The deduplicated transactions and the owner lookup feed all four rules,
+    so both are written once to the checkpoint folder (which also cuts their
+    lineage) instead of being recomputed per rule.
+    """
     t, tx = _strict_inputs(spark, data_dir)
+    tx = tx.checkpoint()
+    owners = owner_paths(t.cards, t.accounts, t.clients).checkpoint()
     history = strict_history(spark, data_dir)
+    c, a, p = t.clients, t.accounts, t.cards
     return (
-        R.fraud_passport_strict(t.clients, t.accounts, t.cards, tx, t.blacklist, AS_OF)
-        .unionByName(R.fraud_account_strict(t.clients, t.accounts, t.cards, tx, AS_OF))
-        .unionByName(R.fraud_city_strict(t.clients, t.accounts, t.cards, tx, history, AS_OF))
-        .unionByName(R.fraud_rejects_strict(t.clients, t.accounts, t.cards, tx, AS_OF))
+        R.fraud_passport_strict(c, a, p, tx, t.blacklist, AS_OF, owners=owners)
+        .unionByName(R.fraud_account_strict(c, a, p, tx, AS_OF, owners=owners))
+        .unionByName(R.fraud_city_strict(c, a, p, tx, history, AS_OF, owners=owners))
+        .unionByName(R.fraud_rejects_strict(c, a, p, tx, AS_OF, owners=owners))
     )
 
 
