@@ -82,6 +82,37 @@ class HistoryStore:
         write_partitions(out, self.path, ["kind", "batch_date"])
 
 
+def backfill(store: "HistoryStore", history: DataFrame, days: list[dt.date]) -> dt.date | None:
+    """Write the partitions a day-by-day run over ``days`` would write, in one job.
+
+    ``history`` is the history after the last day (a one-pass rebuild). A
+    version closed at b - 1 s belongs to the closed partition of day b; it
+    is open after every list day from its start up to that day. The list
+    days are a calendar-sized frame, broadcast for the range join.
+    """
+    if not days:
+        return None
+    spark = store.spark
+    calendar = spark.createDataFrame([(d,) for d in days], "batch_date date")
+    closes = F.to_date(F.col("end_dttm") + F.expr("INTERVAL 1 SECOND"))
+    is_open = F.col("end_dttm") == F.lit("2999-12-31 23:59:59").cast("timestamp_ntz")
+    rows = history.withColumn("_start_day", F.to_date("start_dttm")).withColumn(
+        "_close_day", F.when(~is_open, closes)
+    )
+    closed = rows.where(F.col("_close_day").isNotNull()).select(
+        *store.columns, F.lit("closed").alias("kind"), F.col("_close_day").alias("batch_date")
+    )
+    open_days = rows.join(
+        F.broadcast(calendar),
+        (F.col("batch_date") >= F.col("_start_day"))
+        & (F.col("_close_day").isNull() | (F.col("batch_date") < F.col("_close_day"))),
+        "inner",
+    ).withColumn("end_dttm", F.lit("2999-12-31 23:59:59").cast("timestamp_ntz"))
+    opened = open_days.select(*store.columns, F.lit("open").alias("kind"), "batch_date")
+    write_partitions(closed.unionByName(opened), store.path, ["kind", "batch_date"])
+    return days[-1]
+
+
 def list_days(snapshots: DataFrame) -> list[dt.date]:
     """The batch days present in a set of daily lists, in order (one value per day)."""
     return [r[0] for r in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]

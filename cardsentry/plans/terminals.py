@@ -11,6 +11,7 @@ from cardsentry.functions import batch_ts, close_ts, open_end
 from cardsentry.operators import history as H
 from cardsentry.operators.history_store import (
     HistoryStore,
+    backfill,
     as_written_merge,
     list_days,
     run_days,
@@ -48,6 +49,17 @@ def as_written_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history_after(last)
 
 
+def _backfilled(spark: SparkSession, data_dir: str, as_written: bool) -> DataFrame:
+    """Rebuild the history in one pass and write every day's partitions in one job."""
+    snaps = _snapshots(spark, data_dir)
+    days = list_days(snaps)
+    history = H.rebuild_as_written_history(snaps, days) if as_written else H.rebuild_strict_history(snaps)
+    name = "history-as-written" if as_written else "history-strict"
+    store = HistoryStore(spark, new_run_dir(spark, name), as_written=as_written)
+    last = backfill(store, history, days)
+    return store.history_after(last)
+
+
 def strict_history(spark: SparkSession, data_dir: str, through: dt.date | None = None) -> DataFrame:
     """The strict history after ``through`` (all days by default), rebuilt in one pass."""
     snaps = _snapshots(spark, data_dir)
@@ -68,8 +80,12 @@ def _open(history: DataFrame) -> DataFrame:
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original merge applied to every day's list, old values and repeated tombstones kept."""
-    return H.expand_copies(as_written_history_daily(spark, data_dir)).select(*HISTORY_COLUMNS)
+    """The original merge applied to every day's list, old values and repeated tombstones kept.
+
+    The history table after each day is written (as a backfill in one job);
+    ``as_written_history_daily`` gives the same table day by day.
+    """
+    return H.expand_copies(_backfilled(spark, data_dir, as_written=True)).select(*HISTORY_COLUMNS)
 
 
 def scd2_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +94,16 @@ def scd2_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_merge_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict merge applied day by day (new values, null-safe changes, returns as new)."""
+    """Strict merge of every day's list (new values, null-safe changes, returns as new).
+
+    The history table after each day is written (as a backfill in one job);
+    ``strict_history_daily`` gives the same table day by day.
+    """
+    return _backfilled(spark, data_dir, as_written=False).select(*HISTORY_COLUMNS)
+
+
+def strict_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the strict merge day by day, writing the history table after each day."""
     snaps = _snapshots(spark, data_dir)
     store = HistoryStore(spark, new_run_dir(spark, "history-strict"))
     last = run_days(store, strict_merge, snaps)

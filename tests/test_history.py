@@ -125,3 +125,20 @@ def test_null_keys_double_every_day_as_written(spark):
     # Day 1 adds the row; day 2 copies it as a tombstone; day 3 copies both.
     assert nulls == {(0, D1): 1, (1, D2): 1, (1, D3): 2}
     assert H.expand_copies(h.where(F.col("terminal_id").isNull())).count() == 4
+
+
+@pytest.mark.parametrize("as_written", [False, True])
+def test_backfill_writes_what_the_daily_run_writes(spark, odd, as_written):
+    from cardsentry.operators.history_store import backfill
+
+    snaps, days = _first_days(spark, odd, 5)
+    daily = HistoryStore(spark, new_run_dir(spark, "test-daily-parts"), as_written=as_written)
+    run_days(daily, as_written_merge if as_written else strict_merge, snaps, days)
+    rebuilt = H.rebuild_as_written_history(snaps, days) if as_written else H.rebuild_strict_history(snaps)
+    filled = HistoryStore(spark, new_run_dir(spark, "test-backfill-parts"), as_written=as_written)
+    backfill(filled, rebuilt, days)
+    for day in days:
+        a, b = daily.history_after(day), filled.history_after(day)
+        if as_written:
+            a, b = H.aggregate_copies(a), H.aggregate_copies(b)
+        assert Counter(a.collect()) == Counter(b.collect()), day
