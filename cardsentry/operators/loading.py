@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.integrity import over_long_rows
@@ -40,11 +40,10 @@ def file_status(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
     """One row per transaction_id with the values and batch_date of its first delivery."""
-    cols = [c for c in TX_COLUMNS if c != "transaction_id"]
+    w = Window.partitionBy("transaction_id").orderBy("batch_date")
     return (
-        transactions.groupBy("transaction_id")
-        .agg(F.min_by(F.struct(*cols), "batch_date").alias("_first"))
-        .select("transaction_id", "_first.*")
+        transactions.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
         .select(*TX_COLUMNS)
     )
 

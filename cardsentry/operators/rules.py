@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions import full_name, seconds_between
@@ -47,15 +47,11 @@ def first_delivery(transactions: DataFrame) -> DataFrame:
     """One row per transaction_id: the values of its earliest delivery (smallest batch_date).
 
     Rows sharing a transaction_id and batch_date are copies, so the pick is
-    deterministic. A hash aggregate by transaction_id, combined map-side
-    before the shuffle.
+    deterministic. Ranked per transaction_id after one shuffle by id, so the
+    sort runs in parallel; ids are nearly unique, so no partition is hot.
     """
-    cols = [c for c in transactions.columns if c not in ("transaction_id", "batch_date")]
-    return (
-        transactions.groupBy("transaction_id")
-        .agg(F.min_by(F.struct(*cols, "batch_date"), "batch_date").alias("_first"))
-        .select("transaction_id", "_first.*")
-    )
+    w = Window.partitionBy("transaction_id").orderBy("batch_date")
+    return transactions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def transactions_once(transactions: DataFrame) -> DataFrame:
