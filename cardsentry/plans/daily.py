@@ -192,26 +192,27 @@ class DailyJob:
 _DONE_SCHEMA = "finished date, batch_date date"
 
 
-def _days(first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> list[dt.date]:
+def batch_days(first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> list[dt.date]:
+    """Every calendar day from ``first`` to ``last``, in order."""
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
 def daily_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The as-written daily job over every batch day; the accumulated report."""
     job = DailyJob(spark, data_dir, new_run_dir(spark, "daily"), strict=False)
-    return job.run(_days())
+    return job.run(batch_days())
 
 
 def daily_fraud_run_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict daily job over every batch day; each alert once, on its load day."""
     job = DailyJob(spark, data_dir, new_run_dir(spark, "daily-strict"), strict=True)
-    return job.run(_days())
+    return job.run(batch_days())
 
 
 def rerun_day_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict job with every day run twice in a row; equals a single run."""
     job = DailyJob(spark, data_dir, new_run_dir(spark, "daily-rerun"), strict=True)
-    days = _days()
+    days = batch_days()
     job.run(days[:1])
     previous = None
     for day in days:
@@ -231,7 +232,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_day: dt.date = dt
             raise StopRun(f"stopped after {step} of {day}")
 
     try:
-        DailyJob(spark, data_dir, root, strict=True).run(_days(), stop)
+        DailyJob(spark, data_dir, root, strict=True).run(batch_days(), stop)
     except StopRun:
         pass
-    return DailyJob(spark, data_dir, root, strict=True).run(_days())
+    return DailyJob(spark, data_dir, root, strict=True).run(batch_days())

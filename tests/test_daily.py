@@ -7,7 +7,7 @@ import pytest
 from cardsentry.plans import daily as D
 from cardsentry.session import new_run_dir
 
-DAYS = D._days()[:4]
+DAYS = D.batch_days()[:4]
 
 
 def state(job):
