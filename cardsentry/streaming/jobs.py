@@ -122,10 +122,14 @@ class StreamingHistory:
         self.spark = spark
         self.store = HistoryStore(spark, f"{root}/terminal_history")
         self.applied_path = f"{root}/applied_days"
+        self._applied: list[dt.date] | None = None
 
     def applied(self) -> list[dt.date]:
-        df = read_or_empty(self.spark, self.applied_path, "applied date, batch_date date")
-        return sorted(r["batch_date"] for r in df.collect())
+        """Days already applied: read from storage once per start, then kept up to date."""
+        if self._applied is None:
+            df = read_or_empty(self.spark, self.applied_path, "applied date, batch_date date")
+            self._applied = sorted(r["batch_date"] for r in df.collect())
+        return list(self._applied)
 
     def apply(self, batch: DataFrame) -> list[dt.date]:
         days = _days(batch, "snapshot_date")
@@ -137,6 +141,7 @@ class StreamingHistory:
                 self.spark.createDataFrame([(day, day)], "applied date, batch_date date"),
                 self.applied_path, ["batch_date"],
             )
+            self._applied = sorted(set(self.applied()) | {day})
         return days
 
     def history(self) -> DataFrame:
