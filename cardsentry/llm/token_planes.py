@@ -140,16 +140,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col
         encoder, part = word_encoder(definition), TaskContext.get().partitionId()
         end, writer, done = np.array([end_id], np.uint32), None, []
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist()),
-                                       strict=True):
-                    if writer is None:
-                        writer = TokenFileWriter(f"{folder}/{part:06d}-{len(done):04d}-{uuid.uuid4().hex}.tok")
-                    writer.add(doc_id, np.append(np.frombuffer(ids, np.uint32), end))
-                    if writer.n_tokens >= file_tokens:
-                        writer.close()
-                        done, writer = [*done, writer], None
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                if writer is None:
+                    writer = TokenFileWriter(f"{folder}/{part:06d}-{len(done):04d}-{uuid.uuid4().hex}.tok")
+                writer.add(doc_id.as_py(), np.append(np.frombuffer(encoder.encode(text.as_py()), np.uint32), end))
+                if writer.n_tokens >= file_tokens:
+                    writer.close()
+                    done, writer = [*done, writer], None
         if writer:
             writer.close()
             done.append(writer)

@@ -3,58 +3,63 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-_MEMO_LIMIT = 400_000
-_MARK = "\x01"
-_WORDS_AT_ONCE = 2_000
+_MEMO_LIMIT = 1_200_000
+#: Letters whose lower case and composed form do not depend on their neighbours, then ASCII marks.
+_SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_PROBE = "plain Words, Été. straße! garçon?! it' naïve; ÿ) ÀÉÎÕÜ ñandú&&& x' don' y_ z__"
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers each word's ids.
+class WordEncoder(dict):
+    """Maps a word's bytes to its ids, little-endian 32-bit integers, and remembers them.
 
     Valid for tokenizers that drop white space and split on it before merging,
-    where the ids of a text are those of its words in a row. The memo is
-    emptied when full, which costs time only.
+    where the ids of a text are those of its words in a row. Simple words go
+    straight to the merge model, if a probe shows that this gives the same ids.
+    The memo is emptied when full, which costs time only.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        mark = self._ids(_MARK)
-        if len(mark) != 1 or self._ids(f"a {_MARK} b") != [*self._ids("a"), *mark, *self._ids("b")]:
+        self.merge = self.tokenizer.model.tokenize
+        if self._whole("one, two  Three\n4") != b"".join(map(self._whole, ("one,", "two", "Three", "4"))):
             raise ValueError("this tokenizer's tokens depend on white space; encode whole texts instead")
-        self.mark = mark[0]
-        self.memo: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"\x01" not in w]
-        for start in range(0, len(plain), _WORDS_AT_ONCE):
-            part = plain[start:start + _WORDS_AT_ONCE]
-            ids = np.array(self._ids(f" {_MARK} ".join(w.decode() for w in part)), np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
-            begin = 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.memo[word] = ids[begin:end].tobytes()
-                begin = end + 1
-        for word in words:
-            if b"\x01" in word:
-                self.memo[word] = np.array(self._ids(word.decode()), np.uint32).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; null is the empty text."""
-        split = [(text or "").encode().split() for text in texts]
-        if len(self.memo) > _MEMO_LIMIT:
-            self.memo.clear()
-        new = set().union(*split).difference(self.memo)
-        self._learn(sorted(new))
-        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: How the model writes the bytes of non-ASCII letters, learned from letters that hold them.
+        self.alphabet = {byte: shown for i in range(0xC0, 0x180) for byte, shown in
+                         zip(chr(i).encode(), as_bytes.pre_tokenize_str(chr(i))[0][0], strict=True)}
+        self.direct = all(self._simple(m[1], m[2]) == self._whole(w)
+                          for w in _PROBE.split() if (m := _SIMPLE.fullmatch(w)))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _simple(self, letters: str, marks: str) -> bytes:
+        if not (letters := letters.lower()).isascii():
+            letters = letters.encode().decode("latin-1").translate(self.alphabet)
+        tokens = self.merge(letters)
+        if marks:
+            tokens += self.merge(marks)
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        simple = self.direct and _SIMPLE.fullmatch(text)
+        found = self[word] = self._simple(simple[1], simple[2]) if simple else self._whole(text)
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text; null is the empty text."""
+        if len(self) > _MEMO_LIMIT:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
 @lru_cache(maxsize=1)
