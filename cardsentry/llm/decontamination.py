@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ def _document_frequencies(texts: DataFrame, terms: dict[bytes, int]) -> np.ndarr
         found = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                found[[terms[w] for w in terms.keys() & set(words_of(text.as_py()))]] += 1
+                found[[i for i in set(map(terms.get, words_of(text.as_py()))) if i is not None]] += 1
             found[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["term", "n"])
 
@@ -91,10 +92,13 @@ def latent_basis(passages: DataFrame, terms: dict[bytes, int], idf: np.ndarray,
 
 
 def _candidates(docs: DataFrame, terms: dict[bytes, int], idf: np.ndarray, basis: np.ndarray,
-                items: list[tuple[int, list[bytes]]], min_cosine: float) -> DataFrame:
-    """Best window of each document for each passage that it resembles."""
+                items: list[tuple[int, list[bytes]]], min_cosine: float, min_terms: int) -> DataFrame:
+    """Best window of each document for each passage that it resembles.
+
+    Windows begin where the next 64 words hold at least ``min_terms`` terms.
+    """
     latent = (basis * idf[:, None]).astype(np.float32)
-    square = (idf**2).astype(np.float32)
+    square = idf**2
     targets, sizes = np.zeros((len(items), basis.shape[1]), np.float32), np.array([len(w) for _, w in items])
     for i, (_, words) in enumerate(items):
         at, weights = _weights(words, terms, idf)
@@ -108,28 +112,29 @@ def _candidates(docs: DataFrame, terms: dict[bytes, int], idf: np.ndarray, basis
                 words = words_of(text.as_py())
                 at = np.fromiter((terms.get(w, -1) for w in words), np.int64, len(words))
                 places = np.flatnonzero(at >= 0)
-                if len(places) < 2:
+                if len(places) < min_terms:
                     continue
                 at, cells = at[places], places // _CELL
                 starts = np.flatnonzero(np.diff(cells, prepend=-1))
-                own, sums = cells[starts], np.add.reduceat(latent[at], starts, axis=0)
-                norms = np.add.reduceat(square[at], starts)
+                own, hits = cells[starts], np.append(starts, len(places))
+                begins = np.flatnonzero(hits[np.searchsorted(own, own + _SCALES[-1])] - starts >= min_terms)
+                if not len(begins):
+                    continue
+                sums = np.zeros((len(own) + 1, latent.shape[1]))
+                np.cumsum(np.add.reduceat(latent[at], starts, axis=0), axis=0, out=sums[1:])
+                norms = np.append(0, np.cumsum(np.add.reduceat(square[at], starts)))
                 best: dict[int, tuple[float, int, int]] = {}
                 for number, scale in enumerate(_SCALES):
                     wanted = np.flatnonzero(scale_of == number)
                     if not len(wanted):
                         continue
-                    ends = np.searchsorted(own, own + scale)
-                    window, length = sums.copy(), norms.copy()
-                    for step in range(1, scale):
-                        more = np.flatnonzero(np.arange(len(own)) + step < ends)
-                        window[more] += sums[more + step]
-                        length[more] += norms[more + step]
-                    cosines = (window @ targets[wanted].T) / np.sqrt(length)[:, None]
+                    ends = np.searchsorted(own, own[begins] + scale)
+                    window = (sums[ends] - sums[begins]).astype(np.float32)
+                    cosines = (window @ targets[wanted].T) / np.sqrt(norms[ends] - norms[begins])[:, None]
                     top = cosines.argmax(axis=0)
                     for column in np.flatnonzero(cosines[top, np.arange(len(wanted))] >= min_cosine).tolist():
-                        begin = int(own[top[column]]) * _CELL
-                        best[int(wanted[column])] = (float(cosines[top[column], column]), begin, begin + scale * _CELL)
+                        begin = int(own[begins[top[column]]]) * _CELL
+                        best[int(wanted[column])] = (min(1.0, float(cosines[top[column], column])), begin, begin + scale * _CELL)
                 for item, (cosine, begin, end) in best.items():
                     margin = int(sizes[item])
                     near = b" ".join(words[max(0, begin - margin):end + margin]).decode()
@@ -163,7 +168,7 @@ def _verified(candidates: DataFrame, min_overlap: float, min_answer: float) -> D
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, min_cosine: float = 0.4,
-                      min_overlap: float = 0.6, min_answer: float = 0.5, max_share: float = 0.05,
+                      min_overlap: float = 0.6, min_answer: float = 0.5, max_share: float = 0.02,
                       block: int = 256) -> DataFrame:
     """Documents that hold a benchmark passage, copied or reworded.
 
@@ -199,6 +204,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         telling = [(item, [w.decode() for w in sorted({w for w in words if w in terms}, key=lambda w: -idf[terms[w]])[:5]])
                    for item, words in items]
         answers = spark.createDataFrame(telling, "item_id long, telling array<string>")
-        near = stored(_candidates(texts, terms, idf, basis, items, min_cosine), "passage-candidates")
+        min_terms = max(1, min(math.ceil(min_answer * len(words)) for _, words in telling))
+        near = stored(_candidates(texts, terms, idf, basis, items, min_cosine, min_terms), "passage-candidates")
         found = found.union(_verified(near.join(own, "item_id").join(answers, "item_id"), min_overlap, min_answer))
     return found.withColumnRenamed("id", id_col).distinct()
