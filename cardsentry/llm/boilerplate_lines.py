@@ -46,10 +46,11 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     hits = (shared.join(boilerplate, "line").groupBy("id").agg(F.collect_set("line").alias("lines"))
             .select(F.col("id").alias("__id"), F.col("lines").alias("__lines")))
-    found = docs.join(stored(hits, "line-hits"), F.col(id_col) == F.col("__id"), "left")
+    # The hits grow with the texts, so they are never broadcast: the plan is the same at every size.
+    found = docs.join(stored(hits, "line-hits").hint("merge"), F.col(id_col) == F.col("__id"), "left")
     lines = F.split(F.col(text_col), "\n")
     pairs = F.arrays_zip(lines.alias("line"), _line_keys(F.col(text_col), min_chars).alias("key"))
-    stay = F.filter(pairs, lambda p: p["key"].isNull() | ~F.array_contains(F.col("__lines"), F.coalesce(p["key"], F.lit(0))))
+    stay = F.filter(pairs, lambda p: p["key"].isNull() | ~F.array_contains("__lines", F.coalesce(p["key"], F.lit(0))))
     kept = F.when(F.col("__lines").isNull(), lines).otherwise(F.transform(stay, lambda p: p["line"]))
     columns = [F.array_join("__kept", "\n").alias(text_col) if c == text_col else F.col(c) for c in docs.columns]
     return found.withColumn("__kept", kept).select(
