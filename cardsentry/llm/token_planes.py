@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardsentry.llm.common import stored
-from cardsentry.llm.shared_files import open_existing, open_new
+from cardsentry.llm.shared_files import one_task_each, open_existing, open_new
 from cardsentry.llm.word_encoder import word_encoder
 from cardsentry.session import new_run_dir
 
@@ -181,7 +181,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield _documents(rows)
 
-    return (files.select("path", "start").repartition("path")
+    return (files.select("path", "start").repartition(one_task_each(files))
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
 
 

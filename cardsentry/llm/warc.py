@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.common import stored
-from cardsentry.llm.shared_files import open_existing, open_new
+from cardsentry.llm.shared_files import one_task_each, open_existing, open_new
 from cardsentry.session import new_run_dir
 
 #: Magic numbers of the dictionary frame, of ordinary frames and of dictionaries.
@@ -235,6 +235,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    return archives.select("path").repartition(one_task_each(archives)).mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, "
               "payload_bytes long, payload binary")
