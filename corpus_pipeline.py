@@ -14,8 +14,12 @@ from cardsentry.llm.token_planes import read_token_files, write_token_files
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``removed``; rows without an id stay."""
-    return docs.join(stored(removed.select("doc_id").distinct(), "removed"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rows whose doc_id is in ``removed``; rows without an id stay.
+
+    The list grows with the documents, so it is never broadcast.
+    """
+    gone = stored(removed.select("doc_id").distinct(), "removed").hint("merge")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
