@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,31 +23,32 @@ def _bisect(holds: Callable[[float], bool], steps: int = 20) -> float:
     return low
 
 
+def _passes(most: int, exponent: float, max_passes: float) -> Column:
+    """How often a source is read: its weight against that of the largest source, which is read once."""
+    return F.least(F.pow(F.lit(most) / F.col("tokens"), F.lit(1 - exponent)), F.lit(max_passes))
+
+
 def temperature(totals: DataFrame, min_entropy: float, max_passes: float) -> float:
     """The exponent for the shares of ``totals`` (column ``tokens``, one row per source).
 
     It is the largest one, so the mildest change, whose weights have at least
-    ``min_entropy`` of the highest possible entropy. No source may be read more
-    than ``max_passes`` times as often as the largest, which can only raise it.
+    ``min_entropy`` of the highest possible entropy, with no source read more
+    than ``max_passes`` times. Where that limit keeps the entropy lower, it is 0.
     """
-    whole, most, least, sources = totals.agg(F.sum("tokens"), F.max("tokens"), F.min("tokens"), F.count("*")).first()
+    most, sources = totals.agg(F.max("tokens"), F.count("*")).first()
     if sources < 2:
         return 1.0
-    share = F.col("tokens") / whole
 
     def even_enough(exponent: float) -> bool:
-        power = F.pow(share, F.lit(exponent))
-        total, weighted = totals.agg(F.sum(power), F.sum(power * F.log(share))).first()
-        return math.log(total) - exponent * weighted / total >= min_entropy * math.log(sources)
+        read = F.col("tokens") * _passes(most, exponent, max_passes)
+        total, weighted = totals.agg(F.sum(read), F.sum(read * F.log(read))).first()
+        return math.log(total) - weighted / total >= min_entropy * math.log(sources)
 
-    exponent = _bisect(even_enough)
-    if most > least:
-        exponent = max(exponent, 1 - math.log(max_passes) / math.log(most / least))
-    return exponent
+    return _bisect(even_enough)
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                min_entropy: float = 0.98, max_passes: float = 4.0, block_tokens: int = 1 << 17) -> DataFrame:
+                min_entropy: float = 0.98, max_passes: float = 3.0, block_tokens: int = 1 << 17) -> DataFrame:
     """Repeat documents so that the sources' token shares meet temperature weights.
 
     The largest source is read once and every other one as often as its weight
@@ -71,16 +72,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     totals = stored(slots.groupBy("source").agg(F.greatest(F.sum("tokens"), F.lit(1)).alias("tokens")), "source-tokens")
 
     exponent = temperature(totals, min_entropy, max_passes)
-    whole, most = totals.agg(F.sum("tokens"), F.max("tokens")).first() if totals.take(1) else (1, 1)
-    power = F.pow(F.col("tokens") / F.lit(whole), F.lit(exponent))
-    norm = totals.agg(F.sum(power)).first()[0] or 1.0
-    passes = F.greatest(F.pow(F.lit(most) / F.col("tokens"), F.lit(1 - exponent)), F.lit(1.0))
-    plan = stored(totals.select(F.col("source").alias("__source"), (power / norm).alias("mix_weight"),
+    most = totals.agg(F.max("tokens")).first()[0] or 1
+    passes = _passes(most, exponent, max_passes)
+    everything = totals.agg(F.sum(F.col("tokens") * passes)).first()[0] or 1.0
+    plan = stored(totals.select(F.col("source").alias("__source"), (F.col("tokens") * passes / everything).alias("mix_weight"),
                                 passes.alias("passes"), F.col("tokens").alias("all_tokens"),
                                 F.ceil(F.col("tokens") / block_tokens).alias("blocks")), "mix-plan")
 
     blocks = (slots.join(plan, F.col("source").eqNullSafe(F.col("__source")))
-              .groupBy("__source", "mix_weight", "passes", "all_tokens", "blocks", (F.col("slot") % F.col("blocks")).alias("block"))
+              .groupBy("__source", "mix_weight", "passes", "all_tokens", "blocks",
+                       (F.col("slot") % F.col("blocks")).alias("block"))
               .agg(F.sum("tokens").alias("tokens"))
               .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.ceil("passes") - 1).cast("int")))))
     order = Window.partitionBy("__source", "mix_pass").orderBy(F.xxhash64("block", "mix_pass"), "block")
@@ -95,8 +96,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "readings")
 
     key = F.xxhash64(id_col)
-    placed = docs.join(F.broadcast(plan.select("__source", "blocks")) if plan.count() <= 10_000 else
-                       plan.select("__source", "blocks"), F.col(source_col).eqNullSafe(F.col("__source")))
+    placed = docs.join(plan.select("__source", "blocks"), F.col(source_col).eqNullSafe(F.col("__source")))
     placed = placed.withColumn("__own", F.pmod(F.pmod(key, F.lit(1 << 20)), F.col("blocks"))).drop("__source", "blocks")
     chance = F.pmod(F.xxhash64(key, "mix_pass"), F.lit(1 << 30)) / (1 << 30)
     return (placed.join(readings, F.col(source_col).eqNullSafe(F.col("__source")) & (F.col("__own") == F.col("__block")))
