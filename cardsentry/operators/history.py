@@ -511,6 +511,8 @@ def rebuild_as_written_history(snapshots: DataFrame, days: list, buckets: int =
     chain = origins.join(F.broadcast(later), F.col("j") > F.col("day_index"), "inner").select(
         *TERMINAL_COLUMNS, batch_ts(F.col("later_day")).alias("start_dttm"),
         open_end().alias("end_dttm"), F.lit(1).alias("deleted_flg"),
-        (F.col("n") * F.expr("shiftleft(1L, j - day_index - 1)")).alias("copies"),
+        F.when(F.col("j") - F.col("day_index") > 62, F.raise_error(F.lit(
+            "a terminal without an id doubles every day and passes the largest count after 62 days")).cast("long"))
+        .otherwise(F.col("n") * F.expr("shiftleft(1L, j - day_index - 1)")).alias("copies"),
     )
     return keyed.unionByName(first_rows).unionByName(chain)

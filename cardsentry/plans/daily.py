@@ -28,7 +28,7 @@ from cardsentry.operators.owners import owner_paths
 from cardsentry.plans.warehouse import load_dimensions_to
 from cardsentry.schemas import BLACKLIST_FACT, REPORT, STRICT_REPORT, TRANSACTIONS
 from cardsentry.session import new_run_dir
-from cardsentry.sources.sinks import path_exists, read_or_empty, write_partitions, write_replace
+from cardsentry.sources.sinks import path_exists, read_or_empty, write_day, write_partitions, write_replace
 from cardsentry.sources.tables import BankTables
 
 AS_OF = dt.date(2021, 3, 28)
@@ -45,6 +45,10 @@ class StopRun(Exception):
     """Raised by a step hook to stop the job part way through a day."""
 
 
+class MissingTerminalList(ValueError):
+    """The day's full terminal list has not been delivered."""
+
+
 class DailyJob:
     def __init__(self, spark: SparkSession, data_dir: str, root: str, strict: bool, as_of: dt.date = AS_OF):
         self.spark = spark
@@ -81,16 +85,18 @@ class DailyJob:
     def run(self, days: list[dt.date], hook: StepHook | None = None) -> DataFrame:
         """Run ``days`` in order, skipping days already done; return the report."""
         hook = hook or (lambda day, step: None)
-        if not path_exists(self.spark, self._p("dim_card_owner")):
+        if not path_exists(self.spark, self._p("dims_loaded")):
             load_dimensions_to(self.spark, self.src.data_dir, self.root)
             # The card -> account -> client walk, stored once per load of the dimensions.
             owners = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"))
             write_replace(owners, self._p("dim_card_owner"))
             paths = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"), distinct=False)
             write_replace(paths, self._p("dim_card_owner_paths"))
+            # Written last, so that a load that stopped part way is repeated.
+            write_replace(self.spark.createDataFrame([(self.src.data_dir,)], "source string"), self._p("dims_loaded"))
             hook(days[0], "dimensions")
         done = self.done_days()
-        previous = None
+        previous = max((d for d in done if d < days[0]), default=None) if days else None
         for day in days:
             if day not in done:
                 if not self.run_day(day, previous, hook):
@@ -102,19 +108,18 @@ class DailyJob:
         spark = self.spark
         d = F.lit(day)
         # 1. The day's blacklist file.
-        write_partitions(
-            blacklist_rows(self.src.blacklist.where(F.col("batch_date") == d)),
-            self._p("fact_blacklist"), ["batch_date"],
-        )
+        write_day(blacklist_rows(self.src.blacklist.where(F.col("batch_date") == d)),
+                  self._p("fact_blacklist"), "batch_date", day)
         hook(day, "blacklist")
         # 2. The day's transaction file, validated before it is stored.
         file_rows = self.src.transactions.where(F.col("batch_date") == d)
         status = file_status(file_rows, self.dims("cards")).collect()
         reason = status[0]["reason"] if status else None
+        rejected = [(reason,)] if reason is not None else []
+        write_day(spark.createDataFrame(rejected, "reason string"), self._p("rejected_files"), "batch_date", day)
         if reason is not None:
-            spark.createDataFrame([(reason, day)], "reason string, batch_date date").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_date").parquet(self._p("rejected_files"))
+            # A file that was accepted before and is now rejected leaves no facts behind.
+            write_day(file_rows.where(F.lit(False)).select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
             hook(day, "rejected")
             if not self.strict:
                 return False
@@ -122,15 +127,17 @@ class DailyJob:
             if self.strict:
                 earlier = self.facts().where(F.col("batch_date") < d).select("transaction_id")
                 file_rows = file_rows.join(earlier, "transaction_id", "left_anti").dropDuplicates(["transaction_id"])
-            write_partitions(file_rows.select(*TX_COLUMNS), self._p("fact_transactions"), ["batch_date"])
+            write_day(file_rows.select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
             hook(day, "transactions")
         # 3. The day's terminal list.
         snapshot = self.src.snapshots.where(F.col("snapshot_date") == d)
+        if snapshot.isEmpty():
+            raise MissingTerminalList(f"no terminal list for {day}; without one every terminal would be closed")
         self.history.apply(strict_merge if self.strict else as_written_merge, snapshot, day, previous)
         hook(day, "history")
         # 4. The rules, appended as the day's report partition.
         rows = self._strict_alerts(day) if self.strict else self._as_written_alerts(day)
-        write_partitions(rows, self._p("report"), ["report_dt"])
+        write_day(rows, self._p("report"), "report_dt", day)
         hook(day, "report")
         write_partitions(
             spark.createDataFrame([(day, day)], "finished date, batch_date date"), self._p("done_days"), ["batch_date"]
@@ -175,7 +182,8 @@ class DailyJob:
             )
             .drop("_lo", "_hi")
         )
-        bl = blacklist_first(self.blacklist()).select(
+        # Files that arrived later must not change an earlier day's report.
+        bl = blacklist_first(self.blacklist().where(F.col("batch_date") <= F.lit(day))).select(
             F.col("date_bl").alias("date"), F.col("passport_num").alias("passport")
         )
         history = self.history.history_after(day)

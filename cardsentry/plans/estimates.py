@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions import amount_value
@@ -11,13 +11,17 @@ from cardsentry.operators.rules import transactions_once
 from cardsentry.plans.terminals import strict_history
 from cardsentry.sources.tables import BankTables
 
-# HyperLogLog++ relative standard deviation; small sets are counted exactly
-# by its sparse form.
-DISTINCT_RSD = 0.01
+# Sketches have 2**14 registers: a relative standard error of 0.8 %. Small sets
+# are kept as short lists, so most groups cost a few bytes.
+SKETCH_LOG_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LOG_SIZE))
+
+
 def approx_cities_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct cities of each card's located transactions."""
     t = BankTables(spark, data_dir)
@@ -28,7 +32,7 @@ def approx_cities_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         located.where(F.col("terminal_city").isNotNull())
         .groupBy("card_num")
-        .agg(F.approx_count_distinct("terminal_city", DISTINCT_RSD).alias("n_cities_est"))
+        .agg(_distinct("terminal_city").alias("n_cities_est"))
     )
 
 
@@ -38,7 +42,7 @@ def approx_cards_per_terminal_day(spark: SparkSession, data_dir: str) -> DataFra
     return (
         t.where(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())
         .groupBy("terminal", F.to_date("transaction_date").alias("day"))
-        .agg(F.approx_count_distinct("card_num", DISTINCT_RSD).alias("n_cards_est"))
+        .agg(_distinct("card_num").alias("n_cards_est"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,6 +37,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def write_day(df: DataFrame, path: str, column: str, day: dt.date) -> None:
+    """Replace the partition of one day, also where ``df`` has no rows left for it."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -34,6 +34,7 @@ FACT_SCHEMA = T.StructType(
     + [T.StructField("event_day", T.DateType()), T.StructField("batch_id", T.LongType())]
 )
 ALERT_SCHEMA = T.StructType(list(STRICT_REPORT.fields) + [T.StructField("alert_day", T.DateType())])
+QUARANTINE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 def _days(df: DataFrame, col: str) -> list[dt.date]:
@@ -57,10 +58,16 @@ class TransactionStore:
         return read_or_empty(self.spark, self.facts_path, FACT_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/quarantine", FACT_SCHEMA.add("reason", T.StringType()))
+        return read_or_empty(self.spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA)
+
+    def delivered(self) -> DataFrame:
+        """The first delivery of every transaction with a card, those on unknown cards included."""
+        rows = self.facts().select(*TX_COLUMNS, "event_day").unionByName(
+            self.quarantine().select(*TX_COLUMNS, "event_day"))
+        return R.transactions_once(rows)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
-        """Store a micro-batch; return the event days of the rows it added."""
+        """Store a micro-batch; return the event days of its rows."""
         rows = batch.select(*TX_COLUMNS).withColumn("event_day", F.to_date("transaction_date"))
         checked = rows.join(self.known, F.col("card_num") == F.col("_kc"), "left")
         unknown = F.col("card_num").isNotNull() & F.col("_kc").isNull()
@@ -69,7 +76,7 @@ class TransactionStore:
         )
         write_partitions(bad, f"{self.root}/quarantine", ["batch_id"])
         good = checked.where(~unknown).drop("_kc")
-        days = _days(good, "event_day")
+        days = _days(rows, "event_day")
         if not days:
             return []
         earlier = self.facts().where(F.col("event_day").isin(days) & (F.col("batch_id") < batch_id))
@@ -98,7 +105,7 @@ class AlertStore:
         if not days:
             return
         context_days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
-        context = self.facts.facts().where(F.col("event_day").isin(context_days)).select(*TX_COLUMNS)
+        context = self.facts.delivered().where(F.col("event_day").isin(context_days)).select(*TX_COLUMNS)
         alerts = self.rule(context).withColumn("alert_day", F.col("event_dt")).where(F.col("alert_day").isin(days))
         # One marker row per recomputed day, so a day that lost all its alerts
         # is still rewritten; markers have a null transaction_id.
