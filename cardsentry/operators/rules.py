@@ -10,8 +10,8 @@ emit one alert per transaction, rule and owner.
 All rules are lazy plans over DataFrames. Dimension joins are plain
 equi-joins, so adaptive execution broadcasts a side only when its measured
 size is under the broadcast threshold and otherwise shuffles, splitting
-skewed partitions. Per-card ordering uses ``with_lags``, which splits a card
-with very many rows across tasks.
+skewed partitions. Per-card ordering uses ``with_lags``; ``busy`` names the
+cards with very many rows (see ``busy_cards``), which it splits across tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions import full_name, seconds_between
 from cardsentry.operators.history import join_live_version
 from cardsentry.operators.owners import owner_paths
-from cardsentry.operators.sequence import HOT_ROWS, with_lags
+from cardsentry.operators.sequence import BusyKey, busy_keys, with_lags
 from cardsentry.schemas import (
     LABEL_ACCOUNT,
     LABEL_CITY,
@@ -54,6 +54,11 @@ def first_delivery(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def busy_cards(transactions: DataFrame) -> list[BusyKey]:
+    """Cards with so many stored transactions that the ordered rules must split them."""
+    return busy_keys(transactions.where(F.col("card_num").isNotNull()), "card_num", "transaction_date")
+
+
 def transactions_once(transactions: DataFrame) -> DataFrame:
     """First deliveries of transactions, those without a card dropped."""
     return first_delivery(transactions).where(F.col("card_num").isNotNull())
@@ -163,7 +168,7 @@ def _attach_owners_as_written(flagged: DataFrame, cards, accounts, clients, path
     return j.withColumn("fio", F.coalesce(F.col("fio"), F.lit("")))
 
 
-def fraud_city(clients, accounts, cards, transactions, history, report_dt, hot_rows=HOT_ROWS, paths=None) -> DataFrame:
+def fraud_city(clients, accounts, cards, transactions, history, report_dt, busy=(), paths=None) -> DataFrame:
     """Consecutive uses of a card in different cities, as written (no working time limit).
 
     Each transaction is paired with every history row of its terminal,
@@ -183,7 +188,7 @@ def fraud_city(clients, accounts, cards, transactions, history, report_dt, hot_r
     )
     lagged = with_lags(
         triples, "card_num", [("transaction_date", True), ("terminal_city", True)],
-        {"_prev_city": ("terminal_city", 1)}, hot_rows,
+        {"_prev_city": ("terminal_city", 1)}, busy,
     )
     flagged = lagged.where(
         F.col("terminal_city").isNotNull()
@@ -194,7 +199,7 @@ def fraud_city(clients, accounts, cards, transactions, history, report_dt, hot_r
     return _as_written_report(rows, LABEL_CITY, report_dt)
 
 
-def reject_lags(df: DataFrame, hot_rows=HOT_ROWS) -> DataFrame:
+def reject_lags(df: DataFrame, busy=()) -> DataFrame:
     """Results one, two and three rows back and the time three rows back, per card."""
     return with_lags(
         df, "card_num", [("transaction_date", True), ("transaction_id", True)],
@@ -204,7 +209,7 @@ def reject_lags(df: DataFrame, hot_rows=HOT_ROWS) -> DataFrame:
             "_r3": ("oper_result", 3),
             "_t3": ("transaction_date", 3),
         },
-        hot_rows,
+        busy,
     )
 
 
@@ -212,13 +217,13 @@ def _three_rejects() -> F.Column:
     return (F.col("_r1") == REJECT) & (F.col("_r2") == REJECT) & (F.col("_r3") == REJECT)
 
 
-def fraud_rejects(clients, accounts, cards, transactions, report_dt, hot_rows=HOT_ROWS, paths=None) -> DataFrame:
+def fraud_rejects(clients, accounts, cards, transactions, report_dt, busy=(), paths=None) -> DataFrame:
     """A row following three rejected rows on its card, span not exactly 30 minutes, as written.
 
     Every row counts, repeats included, and rows with a null card form one group.
     """
     lagged = reject_lags(
-        transactions.select("transaction_id", "transaction_date", "card_num", "oper_result"), hot_rows
+        transactions.select("transaction_id", "transaction_date", "card_num", "oper_result"), busy
     )
     gap = seconds_between(F.col("transaction_date"), F.col("_t3"))
     flagged = lagged.where(_three_rejects() & (gap != HALF_HOUR)).select("card_num", "transaction_date")
@@ -289,14 +294,14 @@ def transactions_with_city(tx_once: DataFrame, history: DataFrame) -> DataFrame:
     return join_live_version(tx_once, history, "terminal", "transaction_date")
 
 
-def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, hot_rows=HOT_ROWS, owners=None) -> DataFrame:
+def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, busy=(), owners=None) -> DataFrame:
     """A card used in another city less than an hour after its previous located transaction."""
     located = transactions_with_city(
         tx_once.select("transaction_id", "transaction_date", "card_num", "terminal"), history
     ).where(F.col("terminal_city").isNotNull())
     lagged = with_lags(
         located, "card_num", [("transaction_date", True), ("transaction_id", True)],
-        {"_prev_city": ("terminal_city", 1), "_prev_ts": ("transaction_date", 1)}, hot_rows,
+        {"_prev_city": ("terminal_city", 1), "_prev_ts": ("transaction_date", 1)}, busy,
     )
     flagged = lagged.where(
         (F.col("terminal_city") != F.col("_prev_city"))
@@ -306,16 +311,12 @@ def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, hot
     return _strict_report(rows, LABEL_CITY, report_dt)
 
 
-def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, hot_rows=HOT_ROWS, owners=None) -> DataFrame:
+def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, busy=(), owners=None) -> DataFrame:
     """A transaction following three rejections on its card within less than 30 minutes."""
-    lagged = reject_lags(tx_once.select("transaction_id", "transaction_date", "card_num", "oper_result"), hot_rows)
+    lagged = reject_lags(tx_once.select("transaction_id", "transaction_date", "card_num", "oper_result"), busy)
     gap = seconds_between(F.col("transaction_date"), F.col("_t3"))
     flagged = lagged.where(_three_rejects() & (gap < HALF_HOUR)).select(
         "transaction_id", "transaction_date", "card_num"
     )
     rows = _attach_owners_strict(flagged, cards, accounts, clients, owners)
     return _strict_report(rows, LABEL_REJECTS, report_dt)
-
-
-def report_date(day: dt.date | str) -> str:
-    return str(day)

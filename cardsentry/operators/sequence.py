@@ -2,28 +2,57 @@
 
 A plain ``lag(...) OVER (PARTITION BY card ORDER BY time)`` sends every row of
 a card to one task, and adaptive execution does not split window partitions.
-Here a key with more than ``hot_rows`` rows is cut into time buckets of about
-``hot_rows`` rows each. Each bucket's window also sees a halo: the last
-``depth`` rows of each of the ``depth`` non-empty buckets before it, which
-always contains the ``depth`` rows that precede the bucket. Halo rows are used
-for the lags and then dropped, so the result equals the unsplit window.
+``busy_keys`` finds the keys with more than ``most_rows`` rows and cuts their
+time line where the rows are, so that a burst is cut as finely as a quiet year.
+``with_lags`` then gives each slice a window of its own, which also sees a halo:
+the last ``depth`` rows of each of the ``depth`` non-empty slices before it.
+That always contains the ``depth`` rows that precede the slice. Halo rows are
+used for the lags and then dropped, so the result equals the unsplit window.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of one key handled by one window task before the key is split.
 HOT_ROWS = 2_000_000
 
-_BUCKET = "_seq_bucket"
+_SLICE = "_seq_slice"
 _HALO = "_seq_halo"
-_SECONDS = "_seq_seconds"
 
 
-def _epoch_seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+class BusyKey(NamedTuple):
+    """A key with very many rows, and the times at which its rows are cut."""
+
+    key: object
+    cuts: list
+
+
+def busy_keys(rows: DataFrame, key: str, time: str, most_rows: int = HOT_ROWS) -> list[BusyKey]:
+    """Keys with more than ``most_rows`` rows, with cuts about ``most_rows`` rows apart.
+
+    ``rows`` is best a stored table: only its key column is read to count, and
+    times are read only for busy keys. There are at most (rows / ``most_rows``)
+    busy keys, which bounds what the driver receives.
+    """
+    busy = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > most_rows).collect()
+    if not busy:
+        return []
+    slices = math.ceil(max(r["n"] for r in busy) / most_rows)
+    shares = [i / slices for i in range(1, slices)]
+    named = rows.sparkSession.createDataFrame([(r[key],) for r in busy], rows.select(key).schema)
+    cuts = (
+        rows.select(key, time)
+        .join(F.broadcast(named.withColumnRenamed(key, "_busy")), F.col(key).eqNullSafe(F.col("_busy")))
+        .groupBy(key)
+        .agg(F.percentile_approx(time, shares, 100 * slices).alias("cuts"))
+    )
+    return [BusyKey(r[key], sorted(set(r["cuts"] or []))) for r in cuts.collect()]
 
 
 def _sort(order: list[tuple[str, bool]], reverse: bool = False) -> list[Column]:
@@ -42,66 +71,45 @@ def with_lags(
     key: str,
     order: list[tuple[str, bool]],
     lags: dict[str, tuple[str, int]],
-    hot_rows: int | None = HOT_ROWS,
+    busy: Sequence[BusyKey] = (),
 ) -> DataFrame:
     """Add ``alias = lag(column, offset)`` columns per ``key`` in ``order``.
 
     ``order`` lists ``(column, nulls_last)`` pairs, ascending; its first column
-    must be a timestamp, and it should be a total order within a key for the
-    result to be deterministic. Rows with a null key form one group, as in a
-    SQL window partition.
+    must be the time that ``busy`` was cut by, and it should be a total order
+    within a key for the result to be deterministic. Rows with a null key form
+    one group, as in a SQL window partition. ``busy`` changes only how the work
+    is split, never the result.
     """
-    depth = max(off for _, off in lags.values())
-    if hot_rows is None:
+    if not busy:
         w = Window.partitionBy(key).orderBy(*_sort(order))
         return df.withColumns({a: F.lag(c, off).over(w) for a, (c, off) in lags.items()})
 
+    depth = max(off for _, off in lags.values())
     k = F.col(key)
-    secs = _epoch_seconds(F.col(order[0][0]))
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-        .where(F.col("_n") > hot_rows)
-        .select(
-            F.col(key).alias("_hot_key"),
-            F.col("_lo"),
-            # Even time slices holding about hot_rows rows each.
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(hot_rows))),
-            ).alias("_width"),
-        )
-    )
-    # The hot keys are an aggregate of at most (rows / hot_rows) keys, so
-    # collecting them is bounded; with none, the plain window is exact.
-    hot_keys = stats.collect()
-    if not hot_keys:
-        w = Window.partitionBy(key).orderBy(*_sort(order))
-        return df.withColumns({a: F.lag(c, off).over(w) for a, (c, off) in lags.items()})
-    stats = df.sparkSession.createDataFrame(hot_keys, stats.schema)
+    time, nulls_last = order[0]
+    kinds = df.select(k.alias("_busy_key"), F.array(time).alias("_cuts")).schema
+    cuts = df.sparkSession.createDataFrame([tuple(b) for b in busy], kinds)
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col(time)))
+    without_time = F.size("_cuts") + 1 if nulls_last else F.lit(-1)
     tagged = (
-        df.join(F.broadcast(stats), k.eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_hot", F.col("_width").isNotNull())
-        .withColumn(
-            _BUCKET,
-            F.when(F.col("_hot"), F.floor((secs - F.col("_lo")) / F.col("_width"))).otherwise(
-                F.lit(0).cast("long")
-            ),
-        )
+        df.join(F.broadcast(cuts), k.eqNullSafe(F.col("_busy_key")), "left")
+        .withColumn("_busy", F.col("_cuts").isNotNull())
+        .withColumn(_SLICE, F.when(~F.col("_busy"), 0).when(F.col(time).isNull(), without_time).otherwise(passed))
         .withColumn(_HALO, F.lit(False))
-        .drop("_hot_key", "_lo", "_width")
+        .drop("_busy_key", "_cuts")
     )
-    hot = tagged.where(F.col("_hot"))
-    # Last `depth` rows of every bucket of a hot key.
-    tail_w = Window.partitionBy(key, _BUCKET).orderBy(*_sort(order, reverse=True))
+    split = tagged.where(F.col("_busy"))
+    # Last `depth` rows of every slice of a busy key.
+    tail_w = Window.partitionBy(key, _SLICE).orderBy(*_sort(order, reverse=True))
     tails = (
-        hot.withColumn("_rn", F.row_number().over(tail_w)).where(F.col("_rn") <= depth).drop("_rn")
+        split.withColumn("_rn", F.row_number().over(tail_w)).where(F.col("_rn") <= depth).drop("_rn")
     )
-    # For each bucket, the `depth` non-empty buckets just before it. One row per
-    # bucket, so this window stays small even for the hottest key.
+    # For each slice, the `depth` non-empty slices just before it. One row per
+    # slice, so this window stays small even for the busiest key.
     bw = Window.partitionBy("_src_key").orderBy("_target")
     sources = (
-        hot.select(F.col(key).alias("_src_key"), F.col(_BUCKET).alias("_target"))
+        split.select(F.col(key).alias("_src_key"), F.col(_SLICE).alias("_target"))
         .distinct()
         .withColumns({f"_p{i}": F.lag("_target", i).over(bw) for i in range(1, depth + 1)})
         .select(
@@ -113,17 +121,17 @@ def with_lags(
     halo = (
         tails.join(
             sources,
-            k.eqNullSafe(F.col("_src_key")) & (F.col(_BUCKET) == F.col("_source")),
+            k.eqNullSafe(F.col("_src_key")) & (F.col(_SLICE) == F.col("_source")),
             "inner",
         )
-        .withColumn(_BUCKET, F.col("_target"))
+        .withColumn(_SLICE, F.col("_target"))
         .withColumn(_HALO, F.lit(True))
         .drop("_src_key", "_target", "_source")
     )
-    w = Window.partitionBy(key, _BUCKET).orderBy(*_sort(order))
+    w = Window.partitionBy(key, _SLICE).orderBy(*_sort(order))
     return (
         tagged.unionByName(halo)
         .withColumns({a: F.lag(c, off).over(w) for a, (c, off) in lags.items()})
         .where(~F.col(_HALO))
-        .drop(_BUCKET, _HALO, "_hot")
+        .drop(_SLICE, _HALO, "_busy")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions import amount_value, batch_ts, full_name, seconds_between
 from cardsentry.operators.rules import transactions_once
-from cardsentry.operators.sequence import HOT_ROWS, with_lags
+from cardsentry.operators.sequence import HOT_ROWS, BusyKey, busy_keys, with_lags
 from cardsentry.sources.tables import BankTables, read_table
 
 AS_OF = dt.date(2021, 3, 28)
@@ -114,39 +114,45 @@ def _once(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lag_previous(spark: SparkSession, data_dir: str, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def _busy(spark: SparkSession, data_dir: str, most_rows: int) -> list[BusyKey]:
+    rows = _t(spark, data_dir).transactions.where(F.col("card_num").isNotNull())
+    return busy_keys(rows, "card_num", "transaction_date", most_rows)
+
+
+def lag_previous(spark: SparkSession, data_dir: str, most_rows: int = HOT_ROWS) -> DataFrame:
     """Time, result and terminal of the previous transaction on the same card."""
     lagged = with_lags(
         _once(spark, data_dir), "card_num", _ORDER,
         {"prev_date": ("transaction_date", 1), "prev_result": ("oper_result", 1), "prev_terminal": ("terminal", 1)},
-        hot_rows,
+        _busy(spark, data_dir, most_rows),
     )
     return lagged.select("transaction_id", "card_num", "transaction_date", "prev_date", "prev_result", "prev_terminal")
 
 
-def lag_offset(spark: SparkSession, data_dir: str, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def lag_offset(spark: SparkSession, data_dir: str, most_rows: int = HOT_ROWS) -> DataFrame:
     """Results two and three transactions back and the time three back, per card."""
     lagged = with_lags(
         _once(spark, data_dir), "card_num", _ORDER,
         {"result_2": ("oper_result", 2), "result_3": ("oper_result", 3), "date_3": ("transaction_date", 3)},
-        hot_rows,
+        _busy(spark, data_dir, most_rows),
     )
     return lagged.select("transaction_id", "card_num", "result_2", "result_3", "date_3")
 
 
-def timestamp_diff(spark: SparkSession, data_dir: str, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def timestamp_diff(spark: SparkSession, data_dir: str, most_rows: int = HOT_ROWS) -> DataFrame:
     """Signed seconds since the previous transaction on the same card."""
-    lagged = with_lags(_once(spark, data_dir), "card_num", _ORDER, {"_p": ("transaction_date", 1)}, hot_rows)
+    lagged = with_lags(_once(spark, data_dir), "card_num", _ORDER, {"_p": ("transaction_date", 1)},
+                       _busy(spark, data_dir, most_rows))
     return lagged.select(
         "transaction_id", "card_num", seconds_between(F.col("transaction_date"), F.col("_p")).alias("gap_seconds")
     )
 
 
-def interval_compare(spark: SparkSession, data_dir: str, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def interval_compare(spark: SparkSession, data_dir: str, most_rows: int = HOT_ROWS) -> DataFrame:
     """Whether the previous transaction is under an hour back and the third back under 30 minutes."""
     lagged = with_lags(
         _once(spark, data_dir), "card_num", _ORDER,
-        {"_p1": ("transaction_date", 1), "_p3": ("transaction_date", 3)}, hot_rows,
+        {"_p1": ("transaction_date", 1), "_p3": ("transaction_date", 3)}, _busy(spark, data_dir, most_rows),
     )
     return lagged.select(
         "transaction_id",

@@ -11,6 +11,7 @@ from cardsentry.operators import rules as R
 from cardsentry.operators.history import join_live_version
 from cardsentry.operators.owners import card_owner as _card_owner
 from cardsentry.operators.owners import owner_paths
+from cardsentry.operators.sequence import busy_keys
 from cardsentry.plans.terminals import as_written_history, strict_history
 from cardsentry.schemas import REPORT, STRICT_REPORT
 from cardsentry.session import new_run_dir
@@ -42,12 +43,15 @@ def account_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 def city_rows(spark: SparkSession, data_dir: str, report_dt=AS_OF) -> DataFrame:
     t = BankTables(spark, data_dir)
-    return R.fraud_city(t.clients, t.accounts, t.cards, t.transactions, as_written_history(spark, data_dir), report_dt)
+    return R.fraud_city(t.clients, t.accounts, t.cards, t.transactions, as_written_history(spark, data_dir), report_dt,
+                        busy=R.busy_cards(t.transactions))
 
 
 def rejects_rows(spark: SparkSession, data_dir: str, report_dt=AS_OF) -> DataFrame:
     t = BankTables(spark, data_dir)
-    return R.fraud_rejects(t.clients, t.accounts, t.cards, t.transactions, report_dt)
+    # Rows without a card form one group here, so it is counted like a card.
+    busy = busy_keys(t.transactions, "card_num", "transaction_date")
+    return R.fraud_rejects(t.clients, t.accounts, t.cards, t.transactions, report_dt, busy=busy)
 
 
 def fraud_passport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +112,14 @@ def fraud_account_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_city_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another city within an hour of the previous located transaction on the card."""
     t, tx = _strict_inputs(spark, data_dir)
-    return R.fraud_city_strict(t.clients, t.accounts, t.cards, tx, strict_history(spark, data_dir), AS_OF)
+    return R.fraud_city_strict(t.clients, t.accounts, t.cards, tx, strict_history(spark, data_dir), AS_OF,
+                               busy=R.busy_cards(t.transactions))
 
 
 def fraud_rejects_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A transaction after three rejections within less than 30 minutes on its card."""
     t, tx = _strict_inputs(spark, data_dir)
-    return R.fraud_rejects_strict(t.clients, t.accounts, t.cards, tx, AS_OF)
+    return R.fraud_rejects_strict(t.clients, t.accounts, t.cards, tx, AS_OF, busy=R.busy_cards(t.transactions))
 
 
 def strict_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +133,13 @@ def strict_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = tx.checkpoint()
     owners = owner_paths(t.cards, t.accounts, t.clients).checkpoint()
     history = strict_history(spark, data_dir)
+    busy = R.busy_cards(t.transactions)
     c, a, p = t.clients, t.accounts, t.cards
     return (
         R.fraud_passport_strict(c, a, p, tx, t.blacklist, AS_OF, owners=owners)
         .unionByName(R.fraud_account_strict(c, a, p, tx, AS_OF, owners=owners))
-        .unionByName(R.fraud_city_strict(c, a, p, tx, history, AS_OF, owners=owners))
-        .unionByName(R.fraud_rejects_strict(c, a, p, tx, AS_OF, owners=owners))
+        .unionByName(R.fraud_city_strict(c, a, p, tx, history, AS_OF, busy, owners))
+        .unionByName(R.fraud_rejects_strict(c, a, p, tx, AS_OF, busy, owners))
     )
 
 

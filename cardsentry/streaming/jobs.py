@@ -106,7 +106,8 @@ class AlertStore:
             return
         context_days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
         context = self.facts.delivered().where(F.col("event_day").isin(context_days)).select(*TX_COLUMNS)
-        alerts = self.rule(context).withColumn("alert_day", F.col("event_dt")).where(F.col("alert_day").isin(days))
+        busy = R.busy_cards(self.facts.facts().where(F.col("event_day").isin(context_days)))
+        alerts = self.rule(context, busy).withColumn("alert_day", F.col("event_dt")).where(F.col("alert_day").isin(days))
         # One marker row per recomputed day, so a day that lost all its alerts
         # is still rewritten; markers have a null transaction_id.
         markers = self.spark.createDataFrame([(d,) for d in days], "alert_day date")
@@ -181,7 +182,7 @@ def ingest_transactions(spark: SparkSession, source: DataFrame, cards: DataFrame
 def rejects_alerts(spark: SparkSession, source: DataFrame, clients, accounts, cards, report_dt, root: str) -> DataFrame:
     """Three rejections then a transaction within 30 minutes, over a transaction stream."""
     store = TransactionStore(spark, root, cards)
-    rule = lambda tx: R.fraud_rejects_strict(clients, accounts, cards, tx, report_dt)
+    rule = lambda tx, busy: R.fraud_rejects_strict(clients, accounts, cards, tx, report_dt, busy)
     alerts = AlertStore(spark, root, rule, store)
 
     def handle(batch, batch_id):
@@ -197,8 +198,8 @@ def city_alerts(spark: SparkSession, tx_source: DataFrame, snap_source: DataFram
     """Another city within an hour, over transaction and terminal-list streams."""
     store = TransactionStore(spark, root, cards)
     history = StreamingHistory(spark, root)
-    rule = lambda tx: R.fraud_city_strict(clients, accounts, cards, tx.where(F.col("card_num").isNotNull()),
-                                          history.history(), report_dt)
+    rule = lambda tx, busy: R.fraud_city_strict(clients, accounts, cards, tx.where(F.col("card_num").isNotNull()),
+                                                history.history(), report_dt, busy)
     alerts = AlertStore(spark, root, rule, store)
 
     def on_snapshots(batch, batch_id):

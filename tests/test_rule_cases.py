@@ -51,8 +51,8 @@ def test_city_cases(spark, events, as_written, strict):
     clients, accounts, cards = owners(spark)
     t = tx(spark, [(ts, term, "SUCCESS") for ts, term in events])
     hist = city_history(spark)
-    got_aw = R.fraud_city(clients, accounts, cards, t, hist, DAY, hot_rows=None).count()
-    got_strict = R.fraud_city_strict(clients, accounts, cards, R.transactions_once(t), hist, DAY, hot_rows=None).count()
+    got_aw = R.fraud_city(clients, accounts, cards, t, hist, DAY).count()
+    got_strict = R.fraud_city_strict(clients, accounts, cards, R.transactions_once(t), hist, DAY).count()
     assert (got_aw, got_strict) == (as_written, strict)
 
 
@@ -79,15 +79,15 @@ REJECTS = [
 def test_reject_cases(spark, seq, as_written, strict):
     clients, accounts, cards = owners(spark)
     t = tx(spark, _rejects(seq))
-    got_aw = R.fraud_rejects(clients, accounts, cards, t, DAY, hot_rows=None).count()
-    got_strict = R.fraud_rejects_strict(clients, accounts, cards, R.transactions_once(t), DAY, hot_rows=None).count()
+    got_aw = R.fraud_rejects(clients, accounts, cards, t, DAY).count()
+    got_strict = R.fraud_rejects_strict(clients, accounts, cards, R.transactions_once(t), DAY).count()
     assert (got_aw, got_strict) == (as_written, strict)
 
 
 def test_null_card_rejects(spark):
     clients, accounts, cards = owners(spark)
     t = tx(spark, _rejects("R0 R5 R10 S15"), card=None)
-    aw = R.fraud_rejects(clients, accounts, cards, t, DAY, hot_rows=None).collect()
+    aw = R.fraud_rejects(clients, accounts, cards, t, DAY).collect()
     assert len(aw) == 1 and aw[0]["passport"] is None and aw[0]["fio"] == ""
     assert R.fraud_rejects_strict(clients, accounts, cards, R.transactions_once(t), DAY).count() == 0
 
