@@ -15,20 +15,22 @@ TX_TEXT = text_columns(TRANSACTIONS)
 def file_status(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Per batch_date (one file): counts of rows on unknown cards and of over-long rows.
 
-    ``reason`` is null for a valid file. Rows with a null card or an unknown
+    ``reason`` is null for a valid file, and ``first_event`` is its earliest transaction time. Rows with a null card or an unknown
     terminal are accepted. Rows are counted per (file, card) before the card
     check, so a hot card reaches the join as one row per file.
     """
     known = cards.where(F.col("card_num").isNotNull()).select(F.col("card_num").alias("_kc")).distinct()
     per_card = (
         transactions.groupBy("batch_date", "card_num")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(over_long_rows(transactions, TX_TEXT), 1)).alias("_long"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(over_long_rows(transactions, TX_TEXT), 1)).alias("_long"),
+             F.min("transaction_date").alias("_first"))
         .join(known, F.col("card_num") == F.col("_kc"), "left")
     )
     per = per_card.groupBy("batch_date").agg(
         F.coalesce(F.sum(F.when(F.col("card_num").isNotNull() & F.col("_kc").isNull(), F.col("_n"))), F.lit(0))
         .alias("n_unknown_card"),
         F.sum("_long").alias("n_long_text"),
+        F.min("_first").alias("first_event"),
     )
     reason = F.concat_ws(
         "; ",

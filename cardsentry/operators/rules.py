@@ -294,8 +294,8 @@ def transactions_with_city(tx_once: DataFrame, history: DataFrame) -> DataFrame:
     return join_live_version(tx_once, history, "terminal", "transaction_date")
 
 
-def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, busy=(), owners=None) -> DataFrame:
-    """A card used in another city less than an hour after its previous located transaction."""
+def city_changes(tx_once: DataFrame, history: DataFrame, busy=()) -> DataFrame:
+    """Transactions in another city than the card's previous located one, with the seconds between them."""
     located = transactions_with_city(
         tx_once.select("transaction_id", "transaction_date", "card_num", "terminal"), history
     ).where(F.col("terminal_city").isNotNull())
@@ -303,20 +303,30 @@ def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, bus
         located, "card_num", [("transaction_date", True), ("transaction_id", True)],
         {"_prev_city": ("terminal_city", 1), "_prev_ts": ("transaction_date", 1)}, busy,
     )
-    flagged = lagged.where(
-        (F.col("terminal_city") != F.col("_prev_city"))
-        & (seconds_between(F.col("transaction_date"), F.col("_prev_ts")) < HOUR)
-    ).select("transaction_id", "transaction_date", "card_num")
+    return lagged.where(F.col("terminal_city") != F.col("_prev_city")).select(
+        "transaction_id", "transaction_date", "card_num",
+        seconds_between(F.col("transaction_date"), F.col("_prev_ts")).alias("gap_seconds"))
+
+
+def rejects_before(tx_once: DataFrame, busy=()) -> DataFrame:
+    """Transactions that follow three rejections on their card, with the seconds since the first of these."""
+    lagged = reject_lags(tx_once.select("transaction_id", "transaction_date", "card_num", "oper_result"), busy)
+    return lagged.where(_three_rejects()).select(
+        "transaction_id", "transaction_date", "card_num",
+        seconds_between(F.col("transaction_date"), F.col("_t3")).alias("gap_seconds"))
+
+
+def fraud_city_strict(clients, accounts, cards, tx_once, history, report_dt, busy=(), owners=None,
+                      limit_seconds: int = HOUR) -> DataFrame:
+    """A card used in another city less than ``limit_seconds`` after its previous located transaction."""
+    flagged = city_changes(tx_once, history, busy).where(F.col("gap_seconds") < limit_seconds)
     rows = _attach_owners_strict(flagged, cards, accounts, clients, owners)
     return _strict_report(rows, LABEL_CITY, report_dt)
 
 
-def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, busy=(), owners=None) -> DataFrame:
-    """A transaction following three rejections on its card within less than 30 minutes."""
-    lagged = reject_lags(tx_once.select("transaction_id", "transaction_date", "card_num", "oper_result"), busy)
-    gap = seconds_between(F.col("transaction_date"), F.col("_t3"))
-    flagged = lagged.where(_three_rejects() & (gap < HALF_HOUR)).select(
-        "transaction_id", "transaction_date", "card_num"
-    )
+def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, busy=(), owners=None,
+                         limit_seconds: int = HALF_HOUR) -> DataFrame:
+    """A transaction following three rejections on its card within less than ``limit_seconds``."""
+    flagged = rejects_before(tx_once, busy).where(F.col("gap_seconds") < limit_seconds)
     rows = _attach_owners_strict(flagged, cards, accounts, clients, owners)
     return _strict_report(rows, LABEL_REJECTS, report_dt)

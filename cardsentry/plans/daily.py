@@ -25,10 +25,11 @@ from cardsentry.operators import rules as R
 from cardsentry.operators.history_store import HistoryStore, as_written_merge, strict_merge
 from cardsentry.operators.loading import TX_COLUMNS, blacklist_first, blacklist_rows, file_status
 from cardsentry.operators.owners import owner_paths
+from cardsentry.operators.sequence import busy_keys
 from cardsentry.plans.warehouse import load_dimensions_to
 from cardsentry.schemas import BLACKLIST_FACT, REPORT, STRICT_REPORT, TRANSACTIONS
 from cardsentry.session import new_run_dir
-from cardsentry.sources.sinks import path_exists, read_or_empty, write_day, write_partitions, write_replace
+from cardsentry.sources.sinks import path_exists, read_or_empty, write_day, write_replace
 from cardsentry.sources.tables import BankTables
 
 AS_OF = dt.date(2021, 3, 28)
@@ -85,15 +86,7 @@ class DailyJob:
     def run(self, days: list[dt.date], hook: StepHook | None = None) -> DataFrame:
         """Run ``days`` in order, skipping days already done; return the report."""
         hook = hook or (lambda day, step: None)
-        if not path_exists(self.spark, self._p("dims_loaded")):
-            load_dimensions_to(self.spark, self.src.data_dir, self.root)
-            # The card -> account -> client walk, stored once per load of the dimensions.
-            owners = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"))
-            write_replace(owners, self._p("dim_card_owner"))
-            paths = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"), distinct=False)
-            write_replace(paths, self._p("dim_card_owner_paths"))
-            # Written last, so that a load that stopped part way is repeated.
-            write_replace(self.spark.createDataFrame([(self.src.data_dir,)], "source string"), self._p("dims_loaded"))
+        if self.load_dimensions():
             hook(days[0], "dimensions")
         done = self.done_days()
         previous = max((d for d in done if d < days[0]), default=None) if days else None
@@ -104,9 +97,26 @@ class DailyJob:
             previous = day
         return self.report()
 
+    def load_dimensions(self) -> bool:
+        """Store clients, accounts, cards and owners unless that is done; whether there was work."""
+        if not path_exists(self.spark, self._p("dims_loaded")):
+            load_dimensions_to(self.spark, self.src.data_dir, self.root)
+            # The card -> account -> client walk, stored once per load of the dimensions.
+            owners = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"))
+            write_replace(owners, self._p("dim_card_owner"))
+            paths = owner_paths(self.dims("cards"), self.dims("accounts"), self.dims("bank_clients"), distinct=False)
+            write_replace(paths, self._p("dim_card_owner_paths"))
+            # Written last, so that a load that stopped part way is repeated.
+            write_replace(self.spark.createDataFrame([(self.src.data_dir,)], "source string"), self._p("dims_loaded"))
+            return True
+        return False
+
     def run_day(self, day: dt.date, previous: dt.date | None, hook: StepHook) -> bool:
         spark = self.spark
         d = F.lit(day)
+        snapshot = self.src.snapshots.where(F.col("snapshot_date") == d)
+        if snapshot.isEmpty():
+            raise MissingTerminalList(f"no terminal list for {day}; without one every terminal would be closed")
         # 1. The day's blacklist file.
         write_day(blacklist_rows(self.src.blacklist.where(F.col("batch_date") == d)),
                   self._p("fact_blacklist"), "batch_date", day)
@@ -116,7 +126,8 @@ class DailyJob:
         status = file_status(file_rows, self.dims("cards")).collect()
         reason = status[0]["reason"] if status else None
         rejected = [(reason,)] if reason is not None else []
-        write_day(spark.createDataFrame(rejected, "reason string"), self._p("rejected_files"), "batch_date", day)
+        if rejected or path_exists(spark, f"{self._p('rejected_files')}/batch_date={day}"):
+            write_day(spark.createDataFrame(rejected, "reason string"), self._p("rejected_files"), "batch_date", day)
         if reason is not None:
             # A file that was accepted before and is now rejected leaves no facts behind.
             write_day(file_rows.where(F.lit(False)).select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
@@ -130,18 +141,14 @@ class DailyJob:
             write_day(file_rows.select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
             hook(day, "transactions")
         # 3. The day's terminal list.
-        snapshot = self.src.snapshots.where(F.col("snapshot_date") == d)
-        if snapshot.isEmpty():
-            raise MissingTerminalList(f"no terminal list for {day}; without one every terminal would be closed")
         self.history.apply(strict_merge if self.strict else as_written_merge, snapshot, day, previous)
         hook(day, "history")
         # 4. The rules, appended as the day's report partition.
-        rows = self._strict_alerts(day) if self.strict else self._as_written_alerts(day)
+        first_event = status[0]["first_event"] if status and reason is None else None
+        rows = self._strict_alerts(day, first_event) if self.strict else self._as_written_alerts(day)
         write_day(rows, self._p("report"), "report_dt", day)
         hook(day, "report")
-        write_partitions(
-            spark.createDataFrame([(day, day)], "finished date, batch_date date"), self._p("done_days"), ["batch_date"]
-        )
+        write_day(spark.createDataFrame([(day, day)], _DONE_SCHEMA), self._p("done_days"), "batch_date", day)
         hook(day, "done")
         return True
 
@@ -152,15 +159,19 @@ class DailyJob:
             F.col("date_bl").alias("date"), F.col("passport_num").alias("passport"), "batch_date"
         )
         history = self.history.history_after(day)
+        busy = busy_keys(facts, "card_num", "transaction_date")
         paths = self.spark.read.parquet(self._p("dim_card_owner_paths"))
         return (
             R.fraud_passport(clients, accounts, cards, facts, bl, self.as_of, day)
             .unionByName(R.fraud_account(clients, accounts, cards, facts, self.as_of, day))
-            .unionByName(R.fraud_city(clients, accounts, cards, facts, history, day, paths=paths))
-            .unionByName(R.fraud_rejects(clients, accounts, cards, facts, day, paths=paths))
+            .unionByName(R.fraud_city(clients, accounts, cards, facts, history, day, busy, paths))
+            .unionByName(R.fraud_rejects(clients, accounts, cards, facts, day, busy, paths))
         )
 
-    def _strict_alerts(self, day: dt.date) -> DataFrame:
+    def _strict_alerts(self, day: dt.date, first_event: dt.datetime | None) -> DataFrame:
+        """Alerts on the transactions loaded on ``day``, the earliest of which is not before ``first_event``."""
+        if first_event is None:
+            return self.spark.createDataFrame([], self.report_schema)
         clients, accounts, cards = self.dims("bank_clients"), self.dims("accounts"), self.dims("cards")
         facts = self.facts()
         batch = facts.where(F.col("batch_date") == F.lit(day)).where(F.col("card_num").isNotNull())
@@ -168,13 +179,11 @@ class DailyJob:
         spans = batch.groupBy("card_num").agg(
             F.min("transaction_date").alias("_lo"), F.max("transaction_date").alias("_hi")
         )
-        low = spans.agg(F.min("_lo")).collect()[0][0]
-        if low is None:
-            return self.spark.createDataFrame([], self.report_schema)
-        low_day = (low - dt.timedelta(seconds=LOOKBACK_SECONDS)).date()
+        low_day = (first_event - dt.timedelta(seconds=LOOKBACK_SECONDS)).date()
+        recent = facts.where((F.col("batch_date") >= F.lit(low_day)) & (F.col("batch_date") <= F.lit(day)))
+        busy = R.busy_cards(recent)
         context = (
-            facts.where((F.col("batch_date") >= F.lit(low_day)) & (F.col("batch_date") <= F.lit(day)))
-            .where(F.col("card_num").isNotNull())
+            recent.where(F.col("card_num").isNotNull())
             .join(spans, "card_num", "inner")
             .where(
                 (F.col("transaction_date") >= F.col("_lo") - F.expr(f"INTERVAL {LOOKBACK_SECONDS} SECONDS"))
@@ -191,8 +200,8 @@ class DailyJob:
         alerts = (
             R.fraud_passport_strict(clients, accounts, cards, batch, bl, day, owners=owners)
             .unionByName(R.fraud_account_strict(clients, accounts, cards, batch, day, owners=owners))
-            .unionByName(R.fraud_city_strict(clients, accounts, cards, context, history, day, owners=owners))
-            .unionByName(R.fraud_rejects_strict(clients, accounts, cards, context, day, owners=owners))
+            .unionByName(R.fraud_city_strict(clients, accounts, cards, context, history, day, busy, owners))
+            .unionByName(R.fraud_rejects_strict(clients, accounts, cards, context, day, busy, owners))
         )
         return alerts.join(batch.select("transaction_id"), "transaction_id", "left_semi")
 
@@ -221,7 +230,7 @@ def rerun_day_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict job with every day run twice in a row; equals a single run."""
     job = DailyJob(spark, data_dir, new_run_dir(spark, "daily-rerun"), strict=True)
     days = batch_days()
-    job.run(days[:1])
+    job.load_dimensions()
     previous = None
     for day in days:
         job.run_day(day, previous, lambda d, s: None)

@@ -24,7 +24,6 @@ def spark():
         import tempfile
 
         path = tempfile.mkdtemp(prefix="cardsentry-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
         s.sparkContext.setCheckpointDir(path)
     yield s
 
