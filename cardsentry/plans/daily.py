@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,11 +113,20 @@ class DailyJob:
         return False
 
     def run_day(self, day: dt.date, previous: dt.date | None, hook: StepHook) -> bool:
-        spark = self.spark
         d = F.lit(day)
         snapshot = self.src.snapshots.where(F.col("snapshot_date") == d)
         if snapshot.isEmpty():
             raise MissingTerminalList(f"no terminal list for {day}; without one every terminal would be closed")
+        if not self.strict:
+            return self._load_day(day, hook, lambda: self.history.apply(as_written_merge, snapshot, day, previous))
+        # The terminal list needs none of the day's other files, so it is merged while they load.
+        with ThreadPoolExecutor(1) as side:
+            merged = side.submit(self.history.apply, strict_merge, snapshot, day, previous)
+            return self._load_day(day, hook, merged.result)
+
+    def _load_day(self, day: dt.date, hook: StepHook, finish_history: Callable[[], None]) -> bool:
+        spark = self.spark
+        d = F.lit(day)
         # 1. The day's blacklist file.
         write_day(blacklist_rows(self.src.blacklist.where(F.col("batch_date") == d)),
                   self._p("fact_blacklist"), "batch_date", day)
@@ -141,7 +151,7 @@ class DailyJob:
             write_day(file_rows.select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
             hook(day, "transactions")
         # 3. The day's terminal list.
-        self.history.apply(strict_merge if self.strict else as_written_merge, snapshot, day, previous)
+        finish_history()
         hook(day, "history")
         # 4. The rules, appended as the day's report partition.
         first_event = status[0]["first_event"] if status and reason is None else None
