@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions import full_name, seconds_between
+from cardsentry.functions import batch_ts, full_name, seconds_between
 from cardsentry.operators.history import join_live_version
 from cardsentry.operators.owners import owner_paths
 from cardsentry.operators.sequence import BusyKey, busy_keys, with_lags
@@ -39,8 +39,8 @@ HOUR = 3600
 HALF_HOUR = 1800
 
 
-def _date(d) -> F.Column:
-    return F.lit(str(d)).cast("date")
+def _date(d) -> Column:
+    return d if isinstance(d, Column) else F.lit(str(d)).cast("date")
 
 
 def first_delivery(transactions: DataFrame) -> DataFrame:
@@ -330,3 +330,82 @@ def fraud_rejects_strict(clients, accounts, cards, tx_once, report_dt, busy=(),
     flagged = rejects_before(tx_once, busy).where(F.col("gap_seconds") < limit_seconds)
     rows = _attach_owners_strict(flagged, cards, accounts, clients, owners)
     return _strict_report(rows, LABEL_REJECTS, report_dt)
+
+
+# ------------------------------------------------------- strict, day by day
+
+
+def _known_listings(blacklist: DataFrame) -> DataFrame:
+    """Per passport, each file's earliest listing date: at most one entry per file."""
+    per_file = (
+        blacklist.where(F.col("date").isNotNull() & F.col("passport").isNotNull())
+        .groupBy("passport", F.col("batch_date").alias("file"))
+        .agg(F.min("date").alias("listed"))
+    )
+    return per_file.groupBy("passport").agg(F.collect_list(F.struct("file", "listed")).alias("listings"))
+
+
+def _around(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Facts near those of ``batch`` on the same card, as far as they were loaded at the time.
+
+    Time is cut into hours. Each row of ``batch`` is judged in a group of its
+    card, its load day (``seen_on``) and its hour (``target``), which also holds
+    the hour before. That covers the longest time limit of the rules, and a
+    card with very many rows is spread over all of its hours.
+    """
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("transaction_date"))
+    targets = batch.select("card_num", F.col("batch_date").alias("seen_on"), hour.alias("target")).distinct()
+    return (
+        facts.withColumn("_hour", hour)
+        .withColumn("target", F.explode(F.array(F.col("_hour"), F.col("_hour") + 1)))
+        .join(targets, ["card_num", "target"])
+        .where(F.col("batch_date") <= F.col("seen_on"))
+        .withColumn("_judged", (F.col("_hour") == F.col("target")) & (F.col("batch_date") == F.col("seen_on")))
+    )
+
+
+def alerts_by_load_day(facts: DataFrame, blacklist: DataFrame, history: DataFrame, owners: DataFrame,
+                       first: dt.date, last: dt.date) -> DataFrame:
+    """Strict alerts on the facts loaded from ``first`` to ``last``, each as its load day saw it.
+
+    An alert on a transaction loaded on day d uses only facts, listings and
+    terminal lists of files up to d, and has d as its report_dt. ``facts`` holds
+    each transaction once, ``blacklist`` all listings with their batch_date,
+    ``history`` the strict terminal history after any day from ``last`` on, and
+    ``owners`` the distinct ``owner_paths``. All days are computed in one pass.
+    """
+    facts = facts.where(F.col("card_num").isNotNull() & (F.col("batch_date") <= _date(last))).select(
+        "transaction_id", "transaction_date", "card_num", "terminal", "oper_result", "batch_date")
+    batch = facts.where(F.col("batch_date") >= _date(first))
+    loaded = F.col("batch_date")
+    day = F.to_date("transaction_date")
+
+    listed = owners.join(_known_listings(blacklist), F.col("passport_num") == F.col("passport"), "left").where(
+        F.col("client_id").isNotNull() & (F.col("passport_valid_to").isNotNull() | F.col("listings").isNotNull()))
+    on_list = F.exists("listings", lambda x: (x["file"] <= loaded) & (x["listed"] <= day))
+    passport = batch.join(listed, "card_num").where((day > F.col("passport_valid_to")) | on_list)
+    account = batch.join(owners.where(F.col("valid_to").isNotNull()), "card_num").where(F.col("valid_to") < day)
+
+    near = _around(facts, batch)
+    order = Window.partitionBy("card_num", "seen_on", "target").orderBy("transaction_date", "transaction_id")
+    # A later list could still change the terminal of a transaction dated after its file.
+    known = near.withColumn("_as_of", F.least("transaction_date", batch_ts(F.col("seen_on"))))
+    moved = (
+        join_live_version(known, history, "terminal", "_as_of").where(F.col("terminal_city").isNotNull())
+        .withColumns({"_city": F.lag("terminal_city").over(order), "_time": F.lag("transaction_date").over(order)})
+        .where(F.col("_judged") & (F.col("terminal_city") != F.col("_city"))
+               & (seconds_between(F.col("transaction_date"), F.col("_time")) < HOUR))
+    )
+    steps = {f"_r{i}": F.lag("oper_result", i).over(order) for i in (1, 2, 3)}
+    refused = near.withColumns({**steps, "_t3": F.lag("transaction_date", 3).over(order)}).where(
+        F.col("_judged") & _three_rejects()
+        & (seconds_between(F.col("transaction_date"), F.col("_t3")) < HALF_HOUR))
+
+    flagged = ["transaction_id", "transaction_date", "card_num", "batch_date"]
+    located, summed = (_attach_owners_strict(rows.select(*flagged), None, None, None, owners) for rows in (moved, refused))
+    return (
+        _strict_report(passport, LABEL_PASSPORT, loaded)
+        .unionByName(_strict_report(account, LABEL_ACCOUNT, loaded))
+        .unionByName(_strict_report(located, LABEL_CITY, loaded))
+        .unionByName(_strict_report(summed, LABEL_REJECTS, loaded))
+    )

@@ -11,6 +11,10 @@ date and append all their rows, so an alert is stored again every day. In
 strict mode each alert is reported once, on the day its transaction is first
 loaded, and only the cards of that day's transactions are re-read, within
 the time the sequence rules look back.
+
+A day's input comes from the source tables, or from its three delivered files
+(``run_from_files``). ``refill_report`` recomputes the reports of past days in one
+pass, and ``reload_transactions`` takes corrected files for rejected ones.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +32,14 @@ from cardsentry.operators.history_store import HistoryStore, as_written_merge, s
 from cardsentry.operators.loading import TX_COLUMNS, blacklist_first, blacklist_rows, file_status
 from cardsentry.operators.owners import owner_paths
 from cardsentry.operators.sequence import busy_keys
-from cardsentry.plans.warehouse import load_dimensions_to
+from cardsentry.plans.terminals import strict_history
+from cardsentry.plans.warehouse import load_dimensions_to, load_transactions_strict
 from cardsentry.schemas import BLACKLIST_FACT, REPORT, STRICT_REPORT, TRANSACTIONS
 from cardsentry.session import new_run_dir
-from cardsentry.sources.sinks import path_exists, read_or_empty, write_day, write_replace
+from cardsentry.sources.delimited import read_transaction_files
+from cardsentry.sources.sinks import path_exists, read_or_empty, write_day, write_partitions, write_replace
 from cardsentry.sources.tables import BankTables
+from cardsentry.sources.workbook import read_blacklist_workbooks, read_terminal_workbooks
 
 AS_OF = dt.date(2021, 3, 28)
 FIRST_DAY = dt.date(2021, 3, 1)
@@ -51,6 +59,47 @@ class MissingTerminalList(ValueError):
     """The day's full terminal list has not been delivered."""
 
 
+class UnreadableFile(ValueError):
+    """A delivered file is not what its name promises."""
+
+
+class EarlierDayMissing(ValueError):
+    """The day before has not been finished."""
+
+
+class DayFiles(NamedTuple):
+    """Paths of one day's delivered files."""
+
+    transactions: str
+    blacklist: str
+    terminals: str
+
+
+class DayInput(NamedTuple):
+    """One day's rows of the transaction, blacklist and terminal tables."""
+
+    transactions: DataFrame
+    blacklist: DataFrame
+    terminals: DataFrame
+
+
+def read_day_files(spark: SparkSession, day: dt.date, files: DayFiles) -> DayInput:
+    """Read the three files of ``day`` once and store their rows, so that a bad file shows at once."""
+    transactions, rejected = read_transaction_files(spark, files.transactions)
+    if bad := rejected.first():
+        raise UnreadableFile(f"{bad['file']}: {bad['reason']}")
+    found = DayInput(transactions, read_blacklist_workbooks(spark, files.blacklist),
+                     read_terminal_workbooks(spark, files.terminals))
+    folder, stored = new_run_dir(spark, "delivered"), []
+    for name, column, rows in zip(DayInput._fields, ("batch_date", "batch_date", "snapshot_date"), found):
+        write_replace(rows, f"{folder}/{name}")
+        kept = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        if not kept.where(~F.col(column).eqNullSafe(F.lit(day))).isEmpty():
+            raise UnreadableFile(f"the {name} file is not of {day}")
+        stored.append(kept)
+    return DayInput(*stored)
+
+
 class DailyJob:
     def __init__(self, spark: SparkSession, data_dir: str, root: str, strict: bool, as_of: dt.date = AS_OF):
         self.spark = spark
@@ -112,27 +161,49 @@ class DailyJob:
             return True
         return False
 
-    def run_day(self, day: dt.date, previous: dt.date | None, hook: StepHook) -> bool:
+    def run_from_files(self, day: dt.date, files: DayFiles, first_day: dt.date = FIRST_DAY) -> DataFrame:
+        """Run ``day`` from its delivered files alone; return the report so far.
+
+        A missing or unreadable file raises before anything of the day is stored,
+        and the same call works once the file is there. A day whose predecessor
+        is not finished raises too; ``first_day`` is the one that needs none.
+        """
+        done = self.done_days()
+        if day not in done:
+            previous = day - dt.timedelta(days=1)
+            if day != first_day and previous not in done:
+                raise EarlierDayMissing(f"{previous} must be finished before {day}")
+            found = read_day_files(self.spark, day, files)
+            self.load_dimensions()
+            self.run_day(day, None if day == first_day else previous, lambda d, step: None, found)
+        return self.report()
+
+    def _from_tables(self, day: dt.date) -> DayInput:
         d = F.lit(day)
-        snapshot = self.src.snapshots.where(F.col("snapshot_date") == d)
+        return DayInput(self.src.transactions.where(F.col("batch_date") == d),
+                        self.src.blacklist.where(F.col("batch_date") == d),
+                        self.src.snapshots.where(F.col("snapshot_date") == d))
+
+    def run_day(self, day: dt.date, previous: dt.date | None, hook: StepHook, found: DayInput | None = None) -> bool:
+        found = found or self._from_tables(day)
+        snapshot = found.terminals
         if snapshot.isEmpty():
             raise MissingTerminalList(f"no terminal list for {day}; without one every terminal would be closed")
         if not self.strict:
-            return self._load_day(day, hook, lambda: self.history.apply(as_written_merge, snapshot, day, previous))
+            return self._load_day(day, hook, found, lambda: self.history.apply(as_written_merge, snapshot, day, previous))
         # The terminal list needs none of the day's other files, so it is merged while they load.
         with ThreadPoolExecutor(1) as side:
             merged = side.submit(self.history.apply, strict_merge, snapshot, day, previous)
-            return self._load_day(day, hook, merged.result)
+            return self._load_day(day, hook, found, merged.result)
 
-    def _load_day(self, day: dt.date, hook: StepHook, finish_history: Callable[[], None]) -> bool:
+    def _load_day(self, day: dt.date, hook: StepHook, found: DayInput, finish_history: Callable[[], None]) -> bool:
         spark = self.spark
         d = F.lit(day)
         # 1. The day's blacklist file.
-        write_day(blacklist_rows(self.src.blacklist.where(F.col("batch_date") == d)),
-                  self._p("fact_blacklist"), "batch_date", day)
+        write_day(blacklist_rows(found.blacklist), self._p("fact_blacklist"), "batch_date", day)
         hook(day, "blacklist")
         # 2. The day's transaction file, validated before it is stored.
-        file_rows = self.src.transactions.where(F.col("batch_date") == d)
+        file_rows = found.transactions
         status = file_status(file_rows, self.dims("cards")).collect()
         reason = status[0]["reason"] if status else None
         rejected = [(reason,)] if reason is not None else []
@@ -215,6 +286,75 @@ class DailyJob:
         )
         return alerts.join(batch.select("transaction_id"), "transaction_id", "left_semi")
 
+    # --------------------------------------------------------- past days
+    def refill_report(self, first: dt.date, last: dt.date) -> None:
+        """Recompute the strict reports of the finished days from ``first`` to ``last`` in one pass.
+
+        Other days keep their reports.
+        """
+        done = self.done_days()
+        days = [d for d in batch_days(first, last) if d in done]
+        if not days:
+            return
+        rows = R.alerts_by_load_day(
+            self.facts(),
+            self.blacklist().select(F.col("date_bl").alias("date"), F.col("passport_num").alias("passport"), "batch_date"),
+            self.history.history_after(max(done)), self.spark.read.parquet(self._p("dim_card_owner")), days[0], days[-1])
+        replace_report_days(self.spark, rows, self._p("report"), days)
+
+    def reload_transactions(self, corrected: DataFrame) -> None:
+        """Load corrected files in place of rejected ones, and bring facts and reports up to date.
+
+        ``corrected`` holds the whole files, each under its old batch_date. A
+        transaction that a later file delivered too moves to the corrected
+        day. Loading the same files again changes nothing. A file that is still
+        invalid raises before anything is stored.
+        """
+        if not self.strict:
+            raise ValueError("only the strict job takes corrected files")
+        status = file_status(corrected, self.dims("cards")).collect()  # one row per file
+        if bad := [f"{r['batch_date']}: {r['reason']}" for r in status if r["reason"] is not None]:
+            raise UnreadableFile("; ".join(bad))
+        days = sorted(r["batch_date"] for r in status)
+        for day in days:
+            earlier = self.facts().where(F.col("batch_date") < F.lit(day)).select("transaction_id")
+            rows = corrected.where(F.col("batch_date") == F.lit(day)).join(earlier, "transaction_id", "left_anti")
+            write_day(rows.dropDuplicates(["transaction_id"]).select(*TX_COLUMNS),
+                      self._p("fact_transactions"), "batch_date", day)
+            self._drop_repeats_after(day)
+            write_day(self.spark.createDataFrame([], "reason string, batch_date date"),
+                      self._p("rejected_files"), "batch_date", day)
+        if days:
+            self.refill_report(days[0], max(self.done_days(), default=days[0]))
+
+    def _drop_repeats_after(self, day: dt.date) -> None:
+        """Remove the transactions of ``day`` from the days after it."""
+        own = self.facts().where(F.col("batch_date") == F.lit(day)).select("transaction_id")
+        later = self.facts().where(F.col("batch_date") > F.lit(day))
+        touched = later.join(own, "transaction_id", "left_semi").select("batch_date").distinct()
+        days = [r["batch_date"] for r in touched.collect()]
+        if not days:
+            return
+        # Stored apart first, since a table cannot be replaced while it is read.
+        path = new_run_dir(self.spark, "facts-once")
+        write_replace(later.where(F.col("batch_date").isin(days)).join(own, "transaction_id", "left_anti"), path)
+        remaining = self.spark.read.schema(TRANSACTIONS).parquet(path).select(*TX_COLUMNS)
+        for other in days:
+            write_day(remaining.where(F.col("batch_date") == F.lit(other)), self._p("fact_transactions"), "batch_date", other)
+
+
+def replace_report_days(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Replace the stored reports of ``days`` by ``rows``, and leave those of other days."""
+    computed = new_run_dir(spark, "report-days")
+    write_replace(rows, computed)
+    rows = spark.read.schema(STRICT_REPORT).parquet(computed)
+    write_partitions(rows, path, ["report_dt"])
+    # A day without alerts is not in the rows, so its old report is still there.
+    now = {r["report_dt"] for r in rows.select("report_dt").distinct().collect()}
+    for day in days:
+        if day not in now and path_exists(spark, f"{path}/report_dt={day}"):
+            write_day(rows.where(F.lit(False)), path, "report_dt", day)
+
 
 _DONE_SCHEMA = "finished date, batch_date date"
 
@@ -236,6 +376,22 @@ def daily_fraud_run_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(batch_days())
 
 
+def daily_report_backfill(spark: SparkSession, data_dir: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY,
+                          report_path: str | None = None) -> DataFrame:
+    """The strict daily reports of ``first`` to ``last`` in one pass; equals the daily job's rows of these days.
+
+    They replace these days in the report at ``report_path``, by default a new one.
+    """
+    t = BankTables(spark, data_dir)
+    owners = owner_paths(t.cards, t.accounts, t.clients).checkpoint()
+    rows = R.alerts_by_load_day(load_transactions_strict(spark, data_dir), t.blacklist, strict_history(spark, data_dir),
+                                owners, first, last)
+    path = report_path or new_run_dir(spark, "report-backfill")
+    replace_report_days(spark, rows, path, batch_days(first, last))
+    report = spark.read.schema(STRICT_REPORT).parquet(path).select(*STRICT_REPORT.names)
+    return report.where(F.col("report_dt").between(F.lit(first), F.lit(last)))
+
+
 def rerun_day_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict job with every day run twice in a row; equals a single run."""
     job = DailyJob(spark, data_dir, new_run_dir(spark, "daily-rerun"), strict=True)
