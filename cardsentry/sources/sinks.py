@@ -51,7 +51,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` if none was written yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
