@@ -1,8 +1,10 @@
 """Corpus operators on small made-up rows: nulls, empty and odd texts, ties, repeats, brute force."""
 
+import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,6 +141,23 @@ def test_backoff_scores(spark):
     assert (found[3].n_words, found[3].mean_log_score) == (0, None)
 
 
+def test_backoff_scores_of_many_blocks(spark):
+    """Against counts of all texts at once, with repeated rows, in more than one block and part."""
+    texts = {i: prose(rng.randrange(300), i % 150) for i in range(200)}
+    words, pairs = Counter(), Counter()
+    for text in texts.values():
+        words.update(text.split())
+        pairs.update(itertools.pairwise(text.split()))
+    total = words.total()
+    found = backoff_scores(docs(spark, [(i, t, "a") for i, t in texts.items()]), block_words=3000).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        own = texts[row.doc_id].split()
+        want = sum(np.log(pairs[b, w] / words[b]) if pairs[b, w] >= 2 else np.log(0.4 * words[w] / total)
+                   for b, w in zip([None, *own], own))
+        assert row.n_words == len(own) and row.log_score == pytest.approx(want)
+
+
 def test_language(spark):
     texts = {"en": "the cat and the dog with the other", "de": "der hund und die katze mit der anderen"}
     rows = [(i, texts[lang], lang) for i, lang in enumerate(["en", "de"] * 5)]
