@@ -58,7 +58,10 @@ def _first_words(sizes: np.ndarray) -> np.ndarray:
 
 
 def _asked(blocks: DataFrame, parts: int) -> DataFrame:
-    """Distinct n-grams of each block with their numbers, one row per block and part of the count table."""
+    """Distinct n-grams of each block with their numbers, one row per block and part of the count table.
+
+    The first row of a block also has its number of words.
+    """
     edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -68,11 +71,13 @@ def _asked(blocks: DataFrame, parts: int) -> DataFrame:
         grams, counts = np.unique(np.concatenate([words, pairs[single]]), return_counts=True)
         cuts = np.append(np.searchsorted(grams, edges), len(grams))
         rows = [{"part": i, "block": key[0].as_py(), "grams": _pack(np.diff(grams[a:b], prepend=np.uint64(0))),
-                 "counts": _pack(counts[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pa.Table.from_pylist(rows, pa.schema(
-            [("part", pa.int64()), ("block", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())]))
+                 "counts": _pack(counts[a:b]), "words": 0} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        if rows:
+            rows[0]["words"] = len(words)
+        return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("block", pa.int64()), ("grams", pa.binary()),
+                                                     ("counts", pa.binary()), ("words", pa.int64())]))
 
-    return blocks.groupBy("block").applyInArrow(ask, "part long, block long, grams binary, counts binary")
+    return blocks.groupBy("block").applyInArrow(ask, "part long, block long, grams binary, counts binary, words long")
 
 
 def _answered(asked: DataFrame) -> DataFrame:
@@ -84,14 +89,14 @@ def _answered(asked: DataFrame) -> DataFrame:
         _, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(at, weights=counts)[at]
         ends = np.cumsum([len(g) for g in grams])
-        return pa.table({"block": part["block"], "part": part["part"],
+        return pa.table({"block": part["block"], "part": part["part"], "words": part["words"],
                          "totals": pa.array([_pack(x) for x in np.split(totals, ends[:-1])], pa.binary())})
 
-    return asked.groupBy("part").applyInArrow(answer, "block long, part long, totals binary")
+    return asked.groupBy("part").applyInArrow(answer, "block long, part long, words long, totals binary")
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4,
-                   min_count: int = 2, block_words: int = 1 << 21) -> DataFrame:
+                   min_count: int = 2, block_bytes: int = 12 << 20) -> DataFrame:
     """Mean log score per word under a bigram model of all documents.
 
     A word after its predecessor scores count(pair) / count(predecessor). Pairs
@@ -101,14 +106,14 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id, ``n_words``, ``log_score`` (the sum) and ``mean_log_score``; texts without
     words have 0, 0 and null.
 
-    ``block_words`` is the usual size of a block of texts and of a part of the count
+    ``block_bytes`` is the usual size of a block of texts and of a part of the count
     table, which bounds what a task holds, apart from a single longer text.
     """
-    words = docs.agg(F.sum(F.regexp_count(F.col(text_col), F.lit(r"\S+")))).first()[0] or 0
-    parts = -(-words // block_words) or 1
+    parts = -(-(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 1) // block_bytes)
     blocks = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                          F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)).alias("block"))
     totals = stored(_answered(_asked(blocks, parts)), "gram-totals")
+    words = totals.agg(F.sum("words")).first()[0] or 1
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, own, pairs = _block_hashes(block["text"])
@@ -119,7 +124,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         known = pair >= min_count
         known[_first_words(sizes)] = False
         before = np.append(1.0, word[:-1])[:len(word)]
-        logs = np.where(known, np.log(pair / before), np.log(word) + math.log(backoff / max(words, 1)))
+        logs = np.where(known, np.log(pair / before), np.log(word) + math.log(backoff / words))
         ends = np.cumsum(sizes)
         sums = [float(logs[end - size:end].sum()) for size, end in zip(sizes, ends)]
         return pa.table({id_col: block["id"], "n_words": sizes, "log_score": pa.array(sums, pa.float64()),

@@ -149,7 +149,7 @@ def test_backoff_scores_of_many_blocks(spark):
         words.update(text.split())
         pairs.update(itertools.pairwise(text.split()))
     total = words.total()
-    found = backoff_scores(docs(spark, [(i, t, "a") for i, t in texts.items()]), block_words=3000).collect()
+    found = backoff_scores(docs(spark, [(i, t, "a") for i, t in texts.items()]), block_bytes=20_000).collect()
     assert len(found) == len(texts)
     for row in found:
         own = texts[row.doc_id].split()
