@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +13,6 @@ from cardsentry.llm.common import stored
 
 #: ASCII characters that end a word.
 _SPACE = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
-_CELL, _SCALES = 8, (2, 4, 8)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -91,85 +89,75 @@ def latent_basis(passages: DataFrame, terms: dict[bytes, int], idf: np.ndarray,
     return basis @ turn[:, np.argsort(-values)]
 
 
-def _candidates(docs: DataFrame, terms: dict[bytes, int], idf: np.ndarray, basis: np.ndarray,
-                items: list[tuple[int, list[bytes]]], min_cosine: float, min_terms: int) -> DataFrame:
-    """Best window of each document for each passage that it resembles.
+def _windows(scores: np.ndarray, squares: np.ndarray, size: int, margin: int, min_cosine: float) -> Iterator[tuple[int, float]]:
+    """Begin and cosine of the windows of ``size`` words that resemble a passage, best first.
 
-    Windows begin where the next 64 words hold at least ``min_terms`` terms.
+    ``scores`` and ``squares`` are running sums over the text. Windows within
+    ``margin`` words of an earlier one are left out, as its surroundings hold them.
     """
-    latent = (basis * idf[:, None]).astype(np.float32)
-    square = idf**2
-    targets, sizes = np.zeros((len(items), basis.shape[1]), np.float32), np.array([len(w) for _, w in items])
+    begins = np.arange(max(1, len(scores) - size))
+    ends = np.minimum(begins + size, len(scores) - 1)
+    cosines = (scores[ends] - scores[begins]) / np.sqrt(np.maximum(squares[ends] - squares[begins], 1.0))
+    while cosines[begin := int(cosines.argmax())] >= min_cosine:
+        yield begin, min(1.0, float(cosines[begin]))
+        cosines[max(0, begin - margin):begin + margin + 1] = -np.inf
+
+
+def _matches(docs: DataFrame, terms: dict[bytes, int], idf: np.ndarray, basis: np.ndarray, items: list[tuple[int, list[bytes]]],
+             min_cosine: float, min_overlap: float, min_answer: float) -> DataFrame:
+    """Texts with a window that resembles a passage, follows its order and holds its telling words.
+
+    Only passages with enough telling words in the text are looked for; no other could match.
+    """
+    # Words outside all passages have index -1, the row of zeros at the end.
+    latent = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
+    square = np.append(idf**2, 0)
+    targets = np.zeros((len(items), basis.shape[1]), np.float32)
+    telling = [set(sorted(set(words), key=lambda w: (-idf[terms[w]], w))[:5]) for _, words in items]
+    asked: dict[bytes, list[int]] = {}
     for i, (_, words) in enumerate(items):
         at, weights = _weights(words, terms, idf)
         targets[i] = weights @ basis[at]
-    scale_of = np.digitize(sizes, [1.5 * _CELL * s for s in _SCALES[:-1]])
+        for word in telling[i]:
+            asked.setdefault(word, []).append(i)
+    asked_words, n_telling = frozenset(asked), np.array([len(t) for t in telling])
+
+    def matches_of(words: list[bytes]) -> Iterator[tuple[int, float, float, float]]:
+        present = np.zeros(len(items), np.int64)
+        for word in asked_words.intersection(words):
+            present[asked[word]] += 1
+        wanted = np.flatnonzero(present / n_telling >= min_answer)
+        if not words or not len(wanted):
+            return
+        at = np.fromiter((terms.get(w, -1) for w in words), np.int64, len(words))
+        own, squares = latent[at], np.append(0, np.cumsum(square[at]))
+        for i in wanted.tolist():
+            item_id, passage = items[i]
+            scores = np.append(0, np.cumsum(own @ targets[i], dtype=np.float64))
+            size, margin = min(len(passage), 64), len(passage)
+            for begin, cosine in _windows(scores, squares, size, margin, min_cosine):
+                near = words[max(0, begin - margin):begin + size + margin]
+                overlap = common_subsequence(passage, near) / len(passage)
+                answer = len(telling[i].intersection(near)) / len(telling[i])
+                if overlap >= min_overlap and answer >= min_answer:
+                    yield item_id, cosine, overlap, answer
+                    break
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = words_of(text.as_py())
-                at = np.fromiter((terms.get(w, -1) for w in words), np.int64, len(words))
-                places = np.flatnonzero(at >= 0)
-                if len(places) < min_terms:
-                    continue
-                at, cells = at[places], places // _CELL
-                starts = np.flatnonzero(np.diff(cells, prepend=-1))
-                own, hits = cells[starts], np.append(starts, len(places))
-                begins = np.flatnonzero(hits[np.searchsorted(own, own + _SCALES[-1])] - starts >= min_terms)
-                if not len(begins):
-                    continue
-                sums = np.zeros((len(own) + 1, latent.shape[1]))
-                np.cumsum(np.add.reduceat(latent[at], starts, axis=0), axis=0, out=sums[1:])
-                norms = np.append(0, np.cumsum(np.add.reduceat(square[at], starts)))
-                best: dict[int, tuple[float, int, int]] = {}
-                for number, scale in enumerate(_SCALES):
-                    wanted = np.flatnonzero(scale_of == number)
-                    if not len(wanted):
-                        continue
-                    ends = np.searchsorted(own, own[begins] + scale)
-                    window = (sums[ends] - sums[begins]).astype(np.float32)
-                    cosines = (window @ targets[wanted].T) / np.sqrt(norms[ends] - norms[begins])[:, None]
-                    top = cosines.argmax(axis=0)
-                    for column in np.flatnonzero(cosines[top, np.arange(len(wanted))] >= min_cosine).tolist():
-                        begin = int(own[begins[top[column]]]) * _CELL
-                        best[int(wanted[column])] = (min(1.0, float(cosines[top[column], column])), begin, begin + scale * _CELL)
-                for item, (cosine, begin, end) in best.items():
-                    margin = int(sizes[item])
-                    near = b" ".join(words[max(0, begin - margin):end + margin]).decode()
-                    rows.append((doc_id, items[item][0], cosine, near))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.string())
+            rows = [(doc_id, *match) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+                    for match in matches_of(words_of(text.as_py()))]
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             names=["id", "item_id", "cosine", "near"])
-
-    return docs.mapInArrow(search, "id long, item_id long, cosine double, near string")
-
-
-def _verified(candidates: DataFrame, min_overlap: float, min_answer: float) -> DataFrame:
-    """Candidates whose words follow the passage's order and hold its telling words."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            overlap, answer = [], []
-            for near, passage, telling in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True):
-                near, passage = words_of(near), words_of(passage)
-                overlap.append(common_subsequence(passage, near) / len(passage))
-                answer.append(len(set(near) & {w.encode() for w in telling}) / max(1, len(telling)))
-            both = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(overlap, pa.float64()),
-                                               pa.array(answer, pa.float64())],
-                                              names=["id", "item_id", "cosine", "overlap", "answer"])
-            yield both.filter(pa.array((np.array(overlap) >= min_overlap) & (np.array(answer) >= min_answer), pa.bool_()))
+                                             names=["id", "item_id", "cosine", "overlap", "answer"])
 
-    return candidates.select("id", "item_id", "cosine", "near", "passage", "telling").mapInArrow(
-        verify, "id long, item_id long, cosine double, overlap double, answer double")
+    return docs.mapInArrow(search, "id long, item_id long, cosine double, overlap double, answer double")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", rank: int = 256, min_cosine: float = 0.4,
-                      min_overlap: float = 0.6, min_answer: float = 0.5, max_share: float = 0.02,
-                      block: int = 256) -> DataFrame:
+                      min_overlap: float = 0.6, min_answer: float = 0.5, block: int = 256) -> DataFrame:
     """Documents that hold a benchmark passage, copied or reworded.
 
     Returns one row per document and passage: the id, ``item_id``, ``cosine``
@@ -178,10 +166,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     words found nearby).
 
     Passages are taken in blocks of ``block`` rows, which bounds what tasks
-    receive. Inverse document frequencies come from all documents; terms in more
-    than ``max_share`` of them are left out. Texts are searched in windows
-    of 16, 32 and 64 words. Null, empty and word-less texts match nothing, nor do
-    rows without an id.
+    receive. Inverse document frequencies come from all documents. They weight
+    common words down but leave none out, so passages that very many documents
+    hold are found too. Texts are searched in windows of up to 64 words. Null,
+    empty and word-less texts match nothing, nor do rows without an id.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
@@ -197,14 +185,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         if not terms:
             continue
         counts = _document_frequencies(texts.select("text"), terms)
-        rare = {word: i for word, i in terms.items() if counts[i] <= max(max_share * counts[-1], 1)} or terms
-        idf = np.log((1 + counts[-1]) / (1 + counts[list(rare.values())])) + 1e-6
-        terms = {word: i for i, word in enumerate(rare)}
+        idf = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
         basis = latent_basis(own.select("passage"), terms, idf, rank)
-        telling = [(item, [w.decode() for w in sorted({w for w in words if w in terms}, key=lambda w: -idf[terms[w]])[:5]])
-                   for item, words in items]
-        answers = spark.createDataFrame(telling, "item_id long, telling array<string>")
-        min_terms = max(1, min(math.ceil(min_answer * len(words)) for _, words in telling))
-        near = stored(_candidates(texts, terms, idf, basis, items, min_cosine, min_terms), "passage-candidates")
-        found = found.union(_verified(near.join(own, "item_id").join(answers, "item_id"), min_overlap, min_answer))
+        found = found.union(_matches(texts, terms, idf, basis, items, min_cosine, min_overlap, min_answer))
     return found.withColumnRenamed("id", id_col).distinct()

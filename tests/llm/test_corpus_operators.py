@@ -127,11 +127,23 @@ def test_benchmark_matches(spark):
     rows += [(100, f"{prose(200, 5)} {passage.upper()}, {prose(50, 6)}", "a"), (101, " ".join(reworded), "a"), (102, None, "a")]
     rare = [(i, " ".join(w + str(i) if i < 60 else w for w in (t or "").split()) if t else t, s) for i, t, s in rows]
     benchmark = spark.createDataFrame([(1, passage), (2, None), (3, "")], "item_id long, text string")
-    found = benchmark_matches(docs(spark, rare), benchmark, max_share=0.2).collect()
+    found = benchmark_matches(docs(spark, rare), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (101, 1)}
     assert common_subsequence([b"a", b"b", b"c", b"a"], [b"b", b"a", b"a"]) == 2
 
 
+def test_benchmark_passage_in_many_documents(spark):
+    """However many documents hold a passage, each is found, also where its words are common anyway."""
+    rare, common = prose(30, 78), " ".join(random.Random(79).choices(WORDS[:40], k=30))
+    texts = [" ".join(f"{w}{i}" for w in prose(60, i).split()) + " " + " ".join(random.Random(i).choices(WORDS[:40], k=60))
+             for i in range(200)]
+    rows = [(i, f"{t} {rare if i < 100 else ''} {common if i % 2 else ''} end{i}", "a") for i, t in enumerate(texts)]
+    benchmark = spark.createDataFrame([(1, rare), (2, common), (3, "words of no document")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(docs(spark, rows), benchmark).collect()}
+    assert {i for i, item in found if item == 1} == set(range(100))
+    assert {i for i, item in found if item == 2} >= set(range(1, 200, 2))
+
+
 def test_backoff_scores(spark):
     found = {r.doc_id: r for r in backoff_scores(docs(spark, [(1, "a b a b", "x"), (2, "a c", "x"), (3, None, "x")])).collect()}
     # a 3, b 2, c 1 of 6 words; "a b" twice; every other pair once.
