@@ -89,18 +89,18 @@ def latent_basis(passages: DataFrame, terms: dict[bytes, int], idf: np.ndarray,
     return basis @ turn[:, np.argsort(-values)]
 
 
-def _windows(scores: np.ndarray, squares: np.ndarray, size: int, margin: int, min_cosine: float) -> Iterator[tuple[int, float]]:
+def _windows(scores: np.ndarray, squares: np.ndarray, size: int, min_cosine: float) -> Iterator[tuple[int, float]]:
     """Begin and cosine of the windows of ``size`` words that resemble a passage, best first.
 
     ``scores`` and ``squares`` are running sums over the text. Windows within
-    ``margin`` words of an earlier one are left out, as its surroundings hold them.
+    ``size`` words of an earlier one are left out, as its surroundings hold them.
     """
     begins = np.arange(max(1, len(scores) - size))
     ends = np.minimum(begins + size, len(scores) - 1)
     cosines = (scores[ends] - scores[begins]) / np.sqrt(np.maximum(squares[ends] - squares[begins], 1.0))
     while cosines[begin := int(cosines.argmax())] >= min_cosine:
         yield begin, min(1.0, float(cosines[begin]))
-        cosines[max(0, begin - margin):begin + margin + 1] = -np.inf
+        cosines[max(0, begin - size):begin + size + 1] = -np.inf
 
 
 def _matches(docs: DataFrame, terms: dict[bytes, int], idf: np.ndarray, basis: np.ndarray, items: list[tuple[int, list[bytes]]],
@@ -134,9 +134,9 @@ def _matches(docs: DataFrame, terms: dict[bytes, int], idf: np.ndarray, basis: n
         for i in wanted.tolist():
             item_id, passage = items[i]
             scores = np.append(0, np.cumsum(own @ targets[i], dtype=np.float64))
-            size, margin = min(len(passage), 64), len(passage)
-            for begin, cosine in _windows(scores, squares, size, margin, min_cosine):
-                near = words[max(0, begin - margin):begin + size + margin]
+            size = len(passage)
+            for begin, cosine in _windows(scores, squares, size, min_cosine):
+                near = words[max(0, begin - size):begin + 2 * size]
                 overlap = common_subsequence(passage, near) / len(passage)
                 answer = len(telling[i].intersection(near)) / len(telling[i])
                 if overlap >= min_overlap and answer >= min_answer:
@@ -168,8 +168,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Passages are taken in blocks of ``block`` rows, which bounds what tasks
     receive. Inverse document frequencies come from all documents. They weight
     common words down but leave none out, so passages that very many documents
-    hold are found too. Texts are searched in windows of up to 64 words. Null,
-    empty and word-less texts match nothing, nor do rows without an id.
+    hold are found too. Texts are searched in windows as long as the passage.
+    Null, empty and word-less texts match nothing, nor do rows without an id.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(

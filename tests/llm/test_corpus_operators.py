@@ -144,6 +144,15 @@ def test_benchmark_passage_in_many_documents(spark):
     assert {i for i, item in found if item == 2} >= set(range(1, 200, 2))
 
 
+def test_long_benchmark_passages(spark):
+    """Whole copies are found at any length of the passage."""
+    passages = {n: " ".join(f"{w}{n}x{i}" for i, w in enumerate(prose(n, n).split())) for n in (60, 400, 1000, 3000)}
+    rows = [(n, f"{prose(300, n + 1)} {text} {prose(300, n + 2)}", "a") for n, text in passages.items()]
+    benchmark = spark.createDataFrame(list(passages.items()), "item_id long, text string")
+    found = benchmark_matches(docs(spark, [*rows, (1, prose(5000, 3), "a")]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(n, n) for n in passages]
+
+
 def test_backoff_scores(spark):
     found = {r.doc_id: r for r in backoff_scores(docs(spark, [(1, "a b a b", "x"), (2, "a c", "x"), (3, None, "x")])).collect()}
     # a 3, b 2, c 1 of 6 words; "a b" twice; every other pair once.
