@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from cardsentry.llm.common import stored
 
 
-def _line_keys(text: Column, min_chars: int) -> Column:
-    """One hash per line, in order; null for lines too short to judge."""
+def _line_keys(text: Column) -> Column:
+    """One hash per line, in order; null for lines without a letter."""
     def key(line: Column) -> Column:
         plain = F.lower(F.trim(line))
-        return F.when(F.length(plain) >= min_chars, F.xxhash64(plain))
+        return F.when(plain.rlike(r"\p{L}"), F.xxhash64(plain))
 
     return F.transform(F.split(text, "\n"), key)
 
 
 def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-                        min_sites: int = 5, min_chars: int = 20, log_size: int = 10) -> DataFrame:
+                        min_sites: int = 5, log_size: int = 10) -> DataFrame:
     """Drop lines that occur on at least ``min_sites`` distinct sites.
 
-    Lines are compared without case and outer blanks; lines under ``min_chars``
-    characters always stay. Returns all columns of ``docs``, with the cleaned
+    Lines are compared without case and outer blanks, short menu and button
+    lines like long ones. Lines without a letter, such as rules and closing
+    brackets, are layout and always stay. Returns all columns of ``docs``, with the cleaned
     text, and ``n_removed``. Null texts stay null, a null site counts for
     nothing, and rows that repeat an id share their decisions.
 
@@ -31,7 +32,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lies within four standard errors of the limit are counted exactly.
     """
     sites = docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
-                        F.explode(F.array_distinct(_line_keys(F.col(text_col), min_chars))).alias("line"))
+                        F.explode(F.array_distinct(_line_keys(F.col(text_col)))).alias("line"))
     sites = sites.where("line is not null and site is not null")
     repeated = stored(sites.groupBy("line").count().where(F.col("count") >= min_sites).select("line"), "repeated-lines")
     shared = stored(sites.join(repeated, "line"), "shared-lines")
@@ -49,7 +50,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # The hits grow with the texts, so they are never broadcast: the plan is the same at every size.
     found = docs.join(stored(hits, "line-hits").hint("merge"), F.col(id_col) == F.col("__id"), "left")
     lines = F.split(F.col(text_col), "\n")
-    pairs = F.arrays_zip(lines.alias("line"), _line_keys(F.col(text_col), min_chars).alias("key"))
+    pairs = F.arrays_zip(lines.alias("line"), _line_keys(F.col(text_col)).alias("key"))
     stay = F.filter(pairs, lambda p: p["key"].isNull() | ~F.array_contains("__lines", F.coalesce(p["key"], F.lit(0))))
     kept = F.when(F.col("__lines").isNull(), lines).otherwise(F.transform(stay, lambda p: p["line"]))
     columns = [F.array_join("__kept", "\n").alias(text_col) if c == text_col else F.col(c) for c in docs.columns]

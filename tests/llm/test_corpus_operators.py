@@ -59,6 +59,12 @@ def test_shared_lines(spark):
     assert all(r.n_removed == 0 for r in kept)
 
 
+def test_short_shared_lines(spark):
+    rows = [(i, f"Home\nown text {i}\n---\nMENÜ ", f"s{i}") for i in range(6)]
+    found = remove_shared_lines(docs(spark, rows)).collect()
+    assert {(r.text, r.n_removed) for r in found} == {(f"own text {i}\n---", 2) for i in range(6)}
+
+
 def test_archives(spark):
     pages = spark.createDataFrame(
         [(1, "u", "<p>é</p>"), (2, "u", "<p>é</p>"), (3, None, None), (4, "bad\r\nurl", ""), (5, "u", "x" * 3_000_000)]
