@@ -87,6 +87,15 @@ def _star_candidates(buckets: DataFrame, stars: int) -> DataFrame:
     return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold more than one group, with their ``root`` and the bucket's size ``n``."""
+    rooted = stored(members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("root")),
+                    "rooted-members")
+    mixed = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"),
+                                      F.min(F.xxhash64("id")).alias("first")).where("lo < hi").drop("lo", "hi")
+    return stored(rooted.join(stored(mixed, "mixed-buckets"), "key"), "open-members")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     whole = frames[0]
     for frame in frames[1:]:
@@ -104,7 +113,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are first merged through a digest of the set.
     One of each is sketched into ``bands`` buckets; bucket members are compared
-    with a few centres only, and every candidate is confirmed on full sets.
+    with a few centres. While a bucket holds several groups, more centres are
+    drawn, until all members are compared or joined. Every candidate is
+    confirmed on full sets.
     Null and word-less texts have no shingles and link with nothing. Rows that
     repeat an id share one component; a null id stays alone and is kept.
     """
@@ -117,13 +128,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = filled.join(firsts.select(F.col("first").alias("id"), "high", "low"), ["id", "high", "low"]).select(
         F.explode("bands").alias("key"), "id")
 
+    buckets = stored(buckets, "buckets")
     pairs = stored(_star_candidates(buckets, stars), "candidates")
     involved = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     sets = stored(_full_sets(texts.join(stored(involved, "involved"), "id"), words), "sets")
-    with_sets = (pairs
-                 .join(sets.select(F.col("id").alias("b"), F.col("members").alias("members_b")), "b")
-                 .join(sets.select(F.col("id").alias("a"), F.col("members").alias("members_a")), "a"))
-    groups = stored(connected_components(_confirmed(with_sets, percent).union(copies)), "components")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        with_sets = (pairs
+                     .join(sets.select(F.col("id").alias("b"), F.col("members").alias("members_b")), "b")
+                     .join(sets.select(F.col("id").alias("a"), F.col("members").alias("members_a")), "a"))
+        return stored(_confirmed(with_sets, percent), "confirmed")
+
+    links = links_among(pairs).union(copies)
+    groups = stored(connected_components(links), "components")
+    compared, members = pairs, buckets
+    while not (members := _open_members(members, groups)).isEmpty():
+        stars *= 4
+        # The same ids are centres in all buckets of a size, so their pairs are compared once.
+        drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("n") < F.lit(stars << 30)
+        is_centre = drawn | (F.xxhash64("id") == F.col("first"))
+        centres = members.where(is_centre).select("key", F.col("id").alias("centre"), F.col("root").alias("centre_root"))
+        met = members.join(centres, "key").where("root != centre_root")
+        pairs = stored(met.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+                       .join(compared, ["a", "b"], "left_anti"), "candidates")
+        compared, members = compared.union(pairs), members.where(~is_centre).select("key", "id")
+        found = links_among(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = stored(connected_components(links), "components")
 
     result = sketches.select("id", "n_shingles").join(groups, "id", "left")
     component = F.coalesce("component_id", "id")

@@ -50,6 +50,16 @@ def test_near_duplicates(spark):
     assert [found[i][1:] for i in (6, 7, 8)] == [(6, True), (6, False), (6, False)]
 
 
+def test_near_duplicates_in_crowded_buckets(spark):
+    """Variants of one text share few, crowded buckets, and only those of a pair are similar enough."""
+    base, rows = [f"common{i}" for i in range(120)], []
+    for i in range(60):
+        own = [f"own{i // 2}x{j}" for j in range(60)]
+        rows.append((i, " ".join([*base, *own, f"last{i}"]), "a"))
+    found = near_duplicates(docs(spark, rows), words=1, percent=90, bands=4, rows=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(60)}
+
+
 def test_shared_lines(spark):
     line = "This line stands on many sites."
     rows = [(i, f"own text number {i} of this site\n{line}", f"s{i}") for i in range(6)] + [(9, None, "s1"), (10, "", None)]
