@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.backoff_lm import backoff_scores
 from cardsentry.llm.boilerplate_lines import remove_shared_lines
+from cardsentry.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from cardsentry.llm.common import read
 from cardsentry.llm.decontamination import benchmark_matches
 from cardsentry.llm.exact_topk import exact_top_k
+from cardsentry.llm.fill_in_middle import fill_in_middle, original_text
 from cardsentry.llm.language_id import identify_language, learn_profiles
 from cardsentry.llm.license_scan import scan_licenses
 from cardsentry.llm.mixing import mix_sources
 from cardsentry.llm.near_duplicates import near_duplicates
+from cardsentry.llm.periodic_runs import periodic_runs
 from cardsentry.llm.token_planes import read_token_files, write_token_files
 from cardsentry.llm.warc import read_archives, write_archives
 
@@ -72,3 +75,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigram scores of every document under counts of all documents."""
     return backoff_scores(read(spark, data_dir, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary, decode the ids, and give checksums of both."""
+    coded = decode_byte_pairs(encode_byte_pairs(read(spark, data_dir, "documents")))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, restore them, and give checksums of both texts."""
+    moved = fill_in_middle(read(spark, data_dir, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document: how often it repeats itself at once, its longest run, and checksums of all runs and the rest."""
+    found = periodic_runs(docs)
+    best = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length = -F.col("best.shortness")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), length.alias("length"),
+        F.col("best.period").alias("period"), F.floor(length * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
