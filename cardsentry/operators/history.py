@@ -262,52 +262,61 @@ def live_at(history: DataFrame, t, include_tombstones: bool = False) -> DataFram
     return out if include_tombstones else out.where(F.col("deleted_flg") == 0)
 
 
-def join_live_version(facts: DataFrame, history: DataFrame, fact_key: str, ts: str) -> DataFrame:
+#: Halving steps of the search in a terminal's timeline, which holds at most one version per day.
+_STEPS = [1 << i for i in range(14, -1, -1)]
+
+
+def join_live_version(facts: DataFrame, history: DataFrame, fact_key: str, ts: str,
+                      values: tuple[str, ...] = ("terminal_city",)) -> DataFrame:
     """Left join each fact to the live (non-tombstone) version of its terminal at its time.
 
-    An equi-join on the terminal with a range residual, so it shuffles (or
-    broadcasts, when the history is small enough) on the key only.
+    Adds ``values`` and ``start_dttm`` of that version. The history becomes one row
+    per terminal, its timeline, so a fact meets one row however often the
+    terminal changed, and finds its version there by halving.
     """
-    h = history.where(F.col("deleted_flg") == 0).select(
-        F.col(KEY).alias("_h_key"), "terminal_city", "start_dttm", "end_dttm"
-    )
-    cond = (
-        (F.col(fact_key) == F.col("_h_key"))
-        & (F.col("start_dttm") <= F.col(ts))
-        & (F.col(ts) <= F.col("end_dttm"))
+    version = F.struct("start_dttm", "end_dttm", *values)
+    timelines = history.where((F.col("deleted_flg") == 0) & F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_h_key")).agg(
+        F.sort_array(F.collect_list(version)).alias("_timeline"))
+    timeline, at = F.col("_timeline"), F.col(ts)
+    # The last version that starts by that time; past the end of the timeline a comparison gives null.
+    place = F.when(F.size(timeline) > 1, F.aggregate(
+        F.lit(_STEPS), F.lit(0),
+        lambda i, step: F.when(F.get(timeline, i + step)["start_dttm"] <= at, i + step).otherwise(i))).otherwise(0)
+    found = F.col("_version")
+    valid = (found["start_dttm"] <= at) & (at <= found["end_dttm"])
+    return (
+        facts.join(timelines, F.col(fact_key) == F.col("_h_key"), "left")
+        .withColumn("_version", F.get(timeline, place))
+        .withColumns({name: F.when(valid, found[name]) for name in (*values, "start_dttm")})
+        .drop("_h_key", "_timeline", "_version")
     )
-    return facts.join(h, cond, "left").drop("_h_key", "end_dttm")
 
 
-def surrogate_keys(history: DataFrame, bucket_bits: int = 20) -> DataFrame:
-    """Version number per terminal and a unique, repeatable 64-bit id per version.
+def with_version_keys(versions: DataFrame) -> DataFrame:
+    """Add ``terminal_key``, a 64-bit key per strict version that later lists never change.
 
-    id = bucket * 2^43 + rank_in_bucket * 2^20 + version, where bucket is a
-    hash of the terminal id and rank_in_bucket its rank among the terminals of
-    that bucket. The parts cannot overlap while a bucket holds fewer than 2^23
-    terminals and a terminal fewer than 2^20 versions, so ids never collide,
-    and the windows are partitioned by bucket, never global.
+    A terminal starts at most one version per list, so the key is made of the day
+    since 1970, a hash bucket of the terminal and the terminal's rank among those
+    of its bucket that start a version on this day. Versions of other days play no
+    part. Buckets keep the windows small and hold up to 2^30 terminals a day.
     """
-    vw = Window.partitionBy(KEY).orderBy("start_dttm")
-    with_version = history.select(KEY, "start_dttm").withColumn("version", F.row_number().over(vw))
-    bucket = F.pmod(F.xxhash64(KEY), F.lit(1 << bucket_bits))
-    rw = Window.partitionBy("_bucket").orderBy(KEY)
+    day = F.unix_date(F.to_date("start_dttm")).cast("long")
+    bucket = F.pmod(F.xxhash64(KEY), F.lit(1 << 16))
+    ranked = Window.partitionBy("_day", "_bucket").orderBy(KEY)
     return (
-        with_version.withColumn("_bucket", bucket)
-        .withColumn("_rank", F.dense_rank().over(rw))
-        .select(
-            KEY,
-            "start_dttm",
-            F.col("version").cast("int").alias("version"),
-            (
-                F.col("_bucket") * F.lit(1 << 43)
-                + F.col("_rank").cast("long") * F.lit(1 << 20)
-                + F.col("version")
-            ).cast("long").alias("id"),
-        )
+        versions.withColumns({"_day": day, "_bucket": bucket})
+        .withColumn("terminal_key", F.shiftleft("_day", 46) + F.shiftleft("_bucket", 30) + F.row_number().over(ranked))
+        .drop("_day", "_bucket")
     )
 
 
+def surrogate_keys(history: DataFrame) -> DataFrame:
+    """Version number per terminal and the unique, lasting key of every version."""
+    by_start = Window.partitionBy(KEY).orderBy("start_dttm")
+    return with_version_keys(history.select(KEY, "start_dttm")).select(
+        KEY, "start_dttm", F.row_number().over(by_start).alias("version"), F.col("terminal_key").alias("id"))
+
+
 # ----------------------------------------------------------------------- as written
 
 
@@ -405,86 +414,89 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return small.unionByName(expanded)
 
 
-_AS_WRITTEN_SCHEMA = (
-    "terminal_id string, terminal_type string, terminal_city string, terminal_address string, "
-    "start_dttm timestamp_ntz, end_dttm timestamp_ntz, deleted_flg int, copies long"
-)
+_ROWS = "array<struct<terminal_type:string,terminal_city:string,terminal_address:string,copies:long>>"
+_SPELLS = f"array<struct<rows:{_ROWS},start:int,stop:int,deleted_flg:int>>"
 
 
-def _as_written_replay(days: list):
-    """Per-terminal replay of the original merge over its daily list rows (pandas).
+def _spell(rows: Column, start: Column, stop: Column, flag: Column) -> Column:
+    """Rows that were open from one list day up to another."""
+    return F.struct(rows.alias("rows"), start.cast("int").alias("start"), stop.cast("int").alias("stop"),
+                    flag.cast("int").alias("deleted_flg"))
 
-    Each group holds the list rows of the terminals of one hash bucket (a few
-    rows per terminal and day); the state machine runs per terminal inside
-    it, while Spark shuffles and parallelises by bucket.
-    """
-    import datetime as _dt
-
-    import pandas as pd
-
-    one_second = _dt.timedelta(seconds=1)
-    open_end_value = _dt.datetime(2999, 12, 31, 23, 59, 59)
-
-    def differs(v, s):
-        return any(a is not None and b is not None and a != b for a, b in zip(v, s))
-
-    def replay_key(key, pdf: pd.DataFrame) -> list:
-        by_day: dict = {}
-        for row in pdf.itertuples(index=False):
-            vals = tuple(None if pd.isna(x) else x for x in (row.terminal_type, row.terminal_city, row.terminal_address))
-            by_day.setdefault(row.snapshot_date, {}).setdefault(vals, 0)
-            by_day[row.snapshot_date][vals] += int(row.n)
-        first = min(by_day)
-        out = []
-        v: dict = {}
-        v_start, v_flag = None, 0
-        for day in days:
-            if day < first:
-                continue
-            b = _dt.datetime(day.year, day.month, day.day)
-            s = by_day.get(day, {})
-            if not v:
-                v, v_start, v_flag = dict(s), b, 0
-                continue
-            if not s:
-                nxt, flag = dict(v), 1
-            else:
-                nxt, flag = {}, 0
-                for vals, m in v.items():
-                    c = sum(k for sv, k in s.items() if differs(vals, sv))
-                    if c:
-                        nxt[vals] = nxt.get(vals, 0) + m * c
-                if not nxt:
-                    continue
-            for vals, m in v.items():
-                out.append((key, *vals, v_start, b - one_second, v_flag, m))
-            v, v_start, v_flag = nxt, b, flag
-        for vals, m in v.items():
-            out.append((key, *vals, v_start, open_end_value, v_flag, m))
-        return out
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for key, group in pdf.groupby("terminal_id", sort=False):
-            out.extend(replay_key(key, group))
-        return pd.DataFrame(
-            out,
-            columns=["terminal_id", "terminal_type", "terminal_city", "terminal_address",
-                     "start_dttm", "end_dttm", "deleted_flg", "copies"],
-        )
 
-    return replay
+def _listed_again(rows: Column, listed: Column) -> Column:
+    """Open rows that the original merge adds again: once per list row with another type, city or address."""
+    def differs(old: Column, new: Column) -> Column:
+        apart = F.lit(False)
+        for a in ATTRS:
+            apart = apart | F.coalesce(old[a] != new[a], F.lit(False))
+        return apart
+
+    def times(old: Column) -> Column:
+        return F.aggregate(F.filter(listed, lambda new: differs(old, new)), F.lit(0).cast("long"), lambda n, new: n + new["copies"])
+
+    again = F.transform(rows, lambda old: F.struct(*[old[a].alias(a) for a in ATTRS], (old["copies"] * times(old)).alias("copies")))
+    return F.filter(again, lambda row: row["copies"] > 0)
+
 
+def _next_list(state: Column, event: Column) -> Column:
+    """One terminal's state after its next listing, the days on which it was missing included.
 
-# Hash buckets of terminals replayed per pandas call; raise for more terminals.
-REPLAY_BUCKETS = 256
+    Each missing day closes the open rows and copies them as tombstones. A
+    listing then closes them only if one of them differs from it.
+    """
+    day, missed = event["day"], state["seen"] + 1
+    was_missing = day > missed
+    start = F.when(was_missing, day - 1).otherwise(state["start"])
+    flag = F.when(was_missing, 1).otherwise(state["deleted_flg"])
+    tombstones = F.when(day > missed + 1, F.transform(
+        F.sequence(missed, day - 2), lambda d: _spell(state["rows"], d, d + 1, F.lit(1)))).otherwise(F.array().cast(_SPELLS))
+    ended = F.when(was_missing, F.concat(
+        state["spells"], F.array(_spell(state["rows"], state["start"], missed, state["deleted_flg"])), tombstones,
+    )).otherwise(state["spells"])
+    again = _listed_again(state["rows"], event["listed"])
+    changed = F.size(again) > 0
+    return F.struct(
+        F.when(changed, again).otherwise(state["rows"]).alias("rows"),
+        F.when(changed, day).otherwise(start).cast("int").alias("start"),
+        F.when(changed, 0).otherwise(flag).cast("int").alias("deleted_flg"),
+        day.alias("seen"),
+        F.when(changed, F.concat(ended, F.array(_spell(state["rows"], start, day, flag)))).otherwise(ended).alias("spells"),
+    )
 
 
-def rebuild_as_written_history(snapshots: DataFrame, days: list, buckets: int = REPLAY_BUCKETS) -> DataFrame:
+def _as_written_versions(counted: DataFrame, days: list) -> DataFrame:
+    """Versions of all terminals with an id: one fold over each terminal's listings, in order."""
+    calendar = counted.sparkSession.createDataFrame([(i, d) for i, d in enumerate(days)], "day int, snapshot_date date")
+    listings = (
+        counted.where(F.col(KEY).isNotNull()).join(F.broadcast(calendar), "snapshot_date")
+        .groupBy(KEY, "day").agg(F.collect_list(F.struct(*ATTRS, F.col("n").alias("copies"))).cast(_ROWS).alias("listed"))
+        .groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("day", "listed"))).alias("listings"))
+    )
+    first = F.element_at("listings", 1)
+    # A last event without rows makes up for the days on which the terminal was missing at the end.
+    end = F.struct(F.lit(len(days)).alias("day"), F.array().cast(_ROWS).alias("listed"))
+    events = F.concat(F.slice("listings", F.lit(2), F.size("listings")), F.array(end))
+    begin = F.struct(first["listed"].alias("rows"), first["day"].alias("start"), F.lit(0).alias("deleted_flg"),
+                     first["day"].alias("seen"), F.array().cast(_SPELLS).alias("spells"))
+    spells = F.aggregate(events, begin, _next_list, lambda s: F.concat(
+        s["spells"], F.array(_spell(s["rows"], s["start"], F.lit(None), s["deleted_flg"]))))
+    dates = F.lit(days)
+    return (
+        listings.select(KEY, F.explode(spells).alias("_s"))
+        .select(KEY, F.explode("_s.rows").alias("_r"), "_s")
+        .select(KEY, *[F.col(f"_r.{a}") for a in ATTRS],
+                batch_ts(F.get(dates, F.col("_s.start"))).alias("start_dttm"),
+                F.coalesce(close_ts(batch_ts(F.get(dates, F.col("_s.stop")))), open_end()).alias("end_dttm"),
+                F.col("_s.deleted_flg").alias("deleted_flg"), F.col("_r.copies").alias("copies"))
+    )
+
+
+def rebuild_as_written_history(snapshots: DataFrame, days: list) -> DataFrame:
     """The original merge's history after ``days`` (sorted list days), in one pass.
 
-    Terminals with a key are replayed per terminal (grouped map over hash
-    buckets of terminals). List rows
+    Terminals with an id take one shuffle by terminal and a fold over each one's
+    listings. List rows
     with a null key never match anything, so each stays open and is copied as
     a tombstone on every later day: a row first listed on day i with k
     identical copies has, on the j-th later day, a tombstone with k * 2^(j-1)
@@ -492,13 +504,8 @@ def rebuild_as_written_history(snapshots: DataFrame, days: list, buckets: int =
     64-bit, so the chain is exact for up to 62 later days.
     """
     spark = snapshots.sparkSession
-    counted = snapshots.groupBy("snapshot_date", *TERMINAL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    keyed = (
-        counted.where(F.col(KEY).isNotNull())
-        .withColumn("_bucket", F.pmod(F.xxhash64(KEY), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandas(_as_written_replay(list(days)), _AS_WRITTEN_SCHEMA)
-    )
+    counted = snapshots.repartition(KEY).groupBy("snapshot_date", *TERMINAL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    keyed = _as_written_versions(counted, days)
     calendar = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "day_index int, day date")
     origins = counted.where(F.col(KEY).isNull()).join(
         F.broadcast(calendar.withColumnRenamed("day", "snapshot_date")), "snapshot_date"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,23 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
     )
 
 
+def id_ranges(transactions: DataFrame) -> list[list]:
+    """Smallest and largest transaction_id per day of the transactions and length of the id.
+
+    Ids rise with time, so these ranges are narrow; a few of them describe a file.
+    """
+    size = F.length("transaction_id")
+    ranges = transactions.where(size.isNotNull()).groupBy(F.to_date("transaction_date").alias("_day"), size.alias("n")).agg(
+        F.min("transaction_id").alias("low"), F.max("transaction_id").alias("high"))
+    return [[r["n"], r["low"], r["high"]] for r in ranges.collect()]
+
+
+def days_that_may_share_ids(ranges: list[list], stored: dict[dt.date, list[list]]) -> list[dt.date]:
+    """Stored days with a range of ids that meets one of ``ranges``. No other day can hold the same ids."""
+    return sorted(day for day, theirs in stored.items() if any(
+        n == m and low <= top and bottom <= high for n, low, high in ranges for m, bottom, top in theirs))
+
+
 def blacklist_rows(blacklist: DataFrame) -> DataFrame:
     """Blacklist file rows renamed to the warehouse columns, nothing removed."""
     return blacklist.select(

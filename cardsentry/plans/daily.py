@@ -1,10 +1,14 @@
 """The daily job: load a day's files, update the terminal history, report alerts.
 
 ``DailyJob`` keeps every table under one warehouse folder on shared storage.
-Each day writes only its own partitions (facts, blacklist, history, rejected
-files, report) by dynamic partition overwrite and then records the day as
-done, so a rerun of a day replaces its outputs and a stopped run resumes at
-the first day not recorded as done. Batch times come from the file date.
+Each day writes only its own parts of the tables (facts, blacklist, history,
+rejected files, report), and all of them become visible in one commit at its end.
+So readers never see half a day, a rerun of a day replaces its outputs, and a
+stopped run resumes at the first day without a report. Batch times come from the file date.
+
+A day costs the same however many came before it in strict mode. Its transactions are
+compared only with those of stored days whose ids come near them, the rules read
+the last days' facts, and the terminal history is a log of changes.
 
 As written, each day's rules read everything loaded so far with one cutoff
 date and append all their rows, so an alert is stored again every day. In
@@ -26,18 +30,27 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.operators import rules as R
 from cardsentry.operators.history_store import HistoryStore, as_written_merge, strict_merge
-from cardsentry.operators.loading import TX_COLUMNS, blacklist_first, blacklist_rows, file_status
+from cardsentry.operators.loading import (
+    TX_COLUMNS,
+    blacklist_first,
+    blacklist_rows,
+    days_that_may_share_ids,
+    file_status,
+    id_ranges,
+)
 from cardsentry.operators.owners import owner_paths
 from cardsentry.operators.sequence import busy_keys
 from cardsentry.plans.terminals import strict_history
 from cardsentry.plans.warehouse import load_dimensions_to, load_transactions_strict
 from cardsentry.schemas import BLACKLIST_FACT, REPORT, STRICT_REPORT, TRANSACTIONS
 from cardsentry.session import new_run_dir
+from cardsentry.sources.day_tables import Changes, DayTables
 from cardsentry.sources.delimited import read_transaction_files
-from cardsentry.sources.sinks import path_exists, read_or_empty, write_day, write_partitions, write_replace
+from cardsentry.sources.sinks import path_exists, write_day, write_partitions, write_replace
 from cardsentry.sources.tables import BankTables
 from cardsentry.sources.workbook import read_blacklist_workbooks, read_terminal_workbooks
 
@@ -48,6 +61,9 @@ LAST_DAY = dt.date(2021, 3, 28)
 # Strict sequence rules look back at most this far (the city rule's hour).
 LOOKBACK_SECONDS = 3600
 
+FACTS, LISTINGS, REJECTED, REPORTS = "fact_transactions", "fact_blacklist", "rejected_files", "report"
+REJECTED_FILES = T.StructType([T.StructField("reason", T.StringType()), T.StructField("batch_date", T.DateType())])
+
 StepHook = Callable[[dt.date, str], None]
 
 
@@ -107,30 +123,35 @@ class DailyJob:
         self.root = root
         self.strict = strict
         self.as_of = as_of
-        self.history = HistoryStore(spark, f"{root}/terminal_history", as_written=not strict)
-        self.report_schema = STRICT_REPORT if strict else REPORT
+        self.tables = DayTables(spark, root)
+        self.history = HistoryStore(spark, root, as_written=not strict)
+        self.report_columns = (STRICT_REPORT if strict else REPORT).names
+        # Reports are stored by the day that they were made on, which is also their report_dt.
+        self.report_schema = T.StructType([*(STRICT_REPORT if strict else REPORT).fields,
+                                           T.StructField("batch_date", T.DateType())])
 
     # ------------------------------------------------------------- storage
     def _p(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def facts(self) -> DataFrame:
-        return read_or_empty(self.spark, self._p("fact_transactions"), TRANSACTIONS).select(*TX_COLUMNS)
+        return self.tables.read(FACTS, TRANSACTIONS)
 
     def blacklist(self) -> DataFrame:
-        return read_or_empty(self.spark, self._p("fact_blacklist"), BLACKLIST_FACT)
+        return self.tables.read(LISTINGS, BLACKLIST_FACT)
+
+    def rejected_files(self) -> DataFrame:
+        return self.tables.read(REJECTED, REJECTED_FILES)
 
     def dims(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._p(f"dim_{name}"))
 
     def report(self) -> DataFrame:
-        cols = [f.name for f in self.report_schema.fields]
-        return read_or_empty(self.spark, self._p("report"), self.report_schema).select(*cols)
+        return self.tables.read(REPORTS, self.report_schema).select(*self.report_columns)
 
     def done_days(self) -> set[dt.date]:
-        done = read_or_empty(self.spark, self._p("done_days"), _DONE_SCHEMA)
-        # One row per finished day, so this is bounded by the calendar.
-        return {r["batch_date"] for r in done.collect()}
+        """Days that have their report."""
+        return set(self.tables.days(REPORTS))
 
     # ----------------------------------------------------------------- run
     def run(self, days: list[dt.date], hook: StepHook | None = None) -> DataFrame:
@@ -189,57 +210,66 @@ class DailyJob:
         snapshot = found.terminals
         if snapshot.isEmpty():
             raise MissingTerminalList(f"no terminal list for {day}; without one every terminal would be closed")
+        changes = self.tables.changes()
         if not self.strict:
-            return self._load_day(day, hook, found, lambda: self.history.apply(as_written_merge, snapshot, day, previous))
+            return self._load_day(day, hook, found, changes,
+                                  lambda: self.history.apply(as_written_merge, snapshot, day, previous, changes))
         # The terminal list needs none of the day's other files, so it is merged while they load.
         with ThreadPoolExecutor(1) as side:
-            merged = side.submit(self.history.apply, strict_merge, snapshot, day, previous)
-            return self._load_day(day, hook, found, merged.result)
+            merged = side.submit(self.history.apply, strict_merge, snapshot, day, previous, changes)
+            return self._load_day(day, hook, found, changes, merged.result)
 
-    def _load_day(self, day: dt.date, hook: StepHook, found: DayInput, finish_history: Callable[[], None]) -> bool:
-        spark = self.spark
-        d = F.lit(day)
+    def _load_day(self, day: dt.date, hook: StepHook, found: DayInput, changes: Changes,
+                  finish_history: Callable[[], None]) -> bool:
         # 1. The day's blacklist file.
-        write_day(blacklist_rows(found.blacklist), self._p("fact_blacklist"), "batch_date", day)
+        changes.write_day(LISTINGS, blacklist_rows(found.blacklist), day)
         hook(day, "blacklist")
         # 2. The day's transaction file, validated before it is stored.
-        file_rows = found.transactions
-        status = file_status(file_rows, self.dims("cards")).collect()
+        status = file_status(found.transactions, self.dims("cards")).collect()
         reason = status[0]["reason"] if status else None
-        rejected = [(reason,)] if reason is not None else []
-        if rejected or path_exists(spark, f"{self._p('rejected_files')}/batch_date={day}"):
-            write_day(spark.createDataFrame(rejected, "reason string"), self._p("rejected_files"), "batch_date", day)
         if reason is not None:
-            # A file that was accepted before and is now rejected leaves no facts behind.
-            write_day(file_rows.where(F.lit(False)).select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
+            changes.write_day(REJECTED, self.spark.createDataFrame([(reason,)], "reason string"), day)
+            changes.clear_day(FACTS, day)
             hook(day, "rejected")
             if not self.strict:
+                changes.commit()
                 return False
         else:
-            if self.strict:
-                earlier = self.facts().where(F.col("batch_date") < d).select("transaction_id")
-                file_rows = file_rows.join(earlier, "transaction_id", "left_anti").dropDuplicates(["transaction_id"])
-            write_day(file_rows.select(*TX_COLUMNS), self._p("fact_transactions"), "batch_date", day)
+            changes.clear_day(REJECTED, day)
+            self._store_facts(found.transactions, day, changes)
             hook(day, "transactions")
         # 3. The day's terminal list.
         finish_history()
         hook(day, "history")
-        # 4. The rules, appended as the day's report partition.
+        # 4. The rules, appended as the day's report.
         first_event = status[0]["first_event"] if status and reason is None else None
-        rows = self._strict_alerts(day, first_event) if self.strict else self._as_written_alerts(day)
-        write_day(rows, self._p("report"), "report_dt", day)
+        rows = self._strict_alerts(day, first_event, changes) if self.strict else self._as_written_alerts(day, changes)
+        changes.write_day(REPORTS, rows, day)
         hook(day, "report")
-        write_day(spark.createDataFrame([(day, day)], _DONE_SCHEMA), self._p("done_days"), "batch_date", day)
+        changes.commit()
         hook(day, "done")
         return True
 
-    def _as_written_alerts(self, day: dt.date) -> DataFrame:
+    def _store_facts(self, rows: DataFrame, day: dt.date, changes: Changes) -> None:
+        """Store the transactions of one file; in strict mode those that no earlier file delivered, and each once."""
+        ranges = id_ranges(rows) if self.strict else None
+        if self.strict:
+            earlier = self._same_ids(ranges, changes, [d for d in changes.days(FACTS) if d < day])
+            rows = rows.join(changes.read(FACTS, TRANSACTIONS, earlier).select("transaction_id"), "transaction_id", "left_anti")
+            rows = rows.dropDuplicates(["transaction_id"])
+        changes.write_day(FACTS, rows.select(*TX_COLUMNS), day, ranges)
+
+    def _same_ids(self, ranges: list[list], changes: Changes, days: list[dt.date]) -> list[dt.date]:
+        """Those of ``days`` whose stored transactions may have ids within ``ranges``."""
+        return days_that_may_share_ids(ranges, {d: changes.notes[FACTS, d] or [] for d in days})
+
+    def _as_written_alerts(self, day: dt.date, changes: Changes) -> DataFrame:
         clients, accounts, cards = self.dims("bank_clients"), self.dims("accounts"), self.dims("cards")
-        facts = self.facts().where(F.col("batch_date") <= F.lit(day))
-        bl = self.blacklist().where(F.col("batch_date") <= F.lit(day)).select(
+        facts = changes.read(FACTS, TRANSACTIONS, [d for d in changes.days(FACTS) if d <= day])
+        bl = changes.read(LISTINGS, BLACKLIST_FACT, [d for d in changes.days(LISTINGS) if d <= day]).select(
             F.col("date_bl").alias("date"), F.col("passport_num").alias("passport"), "batch_date"
         )
-        history = self.history.history_after(day)
+        history = self.history.history_after(day, changes)
         busy = busy_keys(facts, "card_num", "transaction_date")
         paths = self.spark.read.parquet(self._p("dim_card_owner_paths"))
         return (
@@ -249,19 +279,18 @@ class DailyJob:
             .unionByName(R.fraud_rejects(clients, accounts, cards, facts, day, busy, paths))
         )
 
-    def _strict_alerts(self, day: dt.date, first_event: dt.datetime | None) -> DataFrame:
+    def _strict_alerts(self, day: dt.date, first_event: dt.datetime | None, changes: Changes) -> DataFrame:
         """Alerts on the transactions loaded on ``day``, the earliest of which is not before ``first_event``."""
         if first_event is None:
-            return self.spark.createDataFrame([], self.report_schema)
+            return self.spark.createDataFrame([], STRICT_REPORT)
         clients, accounts, cards = self.dims("bank_clients"), self.dims("accounts"), self.dims("cards")
-        facts = self.facts()
-        batch = facts.where(F.col("batch_date") == F.lit(day)).where(F.col("card_num").isNotNull())
+        batch = changes.read(FACTS, TRANSACTIONS, [day]).where(F.col("card_num").isNotNull())
         # Context: earlier-loaded rows of the batch's cards within the look-back span.
         spans = batch.groupBy("card_num").agg(
             F.min("transaction_date").alias("_lo"), F.max("transaction_date").alias("_hi")
         )
         low_day = (first_event - dt.timedelta(seconds=LOOKBACK_SECONDS)).date()
-        recent = facts.where((F.col("batch_date") >= F.lit(low_day)) & (F.col("batch_date") <= F.lit(day)))
+        recent = changes.read(FACTS, TRANSACTIONS, [d for d in changes.days(FACTS) if low_day <= d <= day])
         busy = R.busy_cards(recent)
         context = (
             recent.where(F.col("card_num").isNotNull())
@@ -273,10 +302,11 @@ class DailyJob:
             .drop("_lo", "_hi")
         )
         # Files that arrived later must not change an earlier day's report.
-        bl = blacklist_first(self.blacklist().where(F.col("batch_date") <= F.lit(day))).select(
+        listings = changes.read(LISTINGS, BLACKLIST_FACT, [d for d in changes.days(LISTINGS) if d <= day])
+        bl = blacklist_first(listings).select(
             F.col("date_bl").alias("date"), F.col("passport_num").alias("passport")
         )
-        history = self.history.history_after(day)
+        history = self.history.history_after(day, changes, since=low_day)
         owners = self.spark.read.parquet(self._p("dim_card_owner"))
         alerts = (
             R.fraud_passport_strict(clients, accounts, cards, batch, bl, day, owners=owners)
@@ -292,22 +322,28 @@ class DailyJob:
 
         Other days keep their reports.
         """
-        done = self.done_days()
-        days = [d for d in batch_days(first, last) if d in done]
+        changes = self.tables.changes()
+        self._refill_report(first, last, changes)
+        changes.commit()
+
+    def _refill_report(self, first: dt.date, last: dt.date, changes: Changes) -> None:
+        done = changes.days(REPORTS)
+        days = [d for d in done if first <= d <= last]
         if not days:
             return
-        rows = R.alerts_by_load_day(
-            self.facts(),
-            self.blacklist().select(F.col("date_bl").alias("date"), F.col("passport_num").alias("passport"), "batch_date"),
-            self.history.history_after(max(done)), self.spark.read.parquet(self._p("dim_card_owner")), days[0], days[-1])
-        replace_report_days(self.spark, rows, self._p("report"), days)
+        listings = changes.read(LISTINGS, BLACKLIST_FACT).select(
+            F.col("date_bl").alias("date"), F.col("passport_num").alias("passport"), "batch_date")
+        rows = R.alerts_by_load_day(changes.read(FACTS, TRANSACTIONS), listings, self.history.history_after(done[-1], changes),
+                                    self.spark.read.parquet(self._p("dim_card_owner")), days[0], days[-1])
+        changes.write(REPORTS, rows.withColumn("batch_date", F.col("report_dt")), days)
 
     def reload_transactions(self, corrected: DataFrame) -> None:
         """Load corrected files in place of rejected ones, and bring facts and reports up to date.
 
         ``corrected`` holds the whole files, each under its old batch_date. A
         transaction that a later file delivered too moves to the corrected
-        day. Loading the same files again changes nothing. A file that is still
+        day. Facts, reports and the record of rejected files change together. Loading
+        the same files again changes nothing. A file that is still
         invalid raises before anything is stored.
         """
         if not self.strict:
@@ -316,31 +352,25 @@ class DailyJob:
         if bad := [f"{r['batch_date']}: {r['reason']}" for r in status if r["reason"] is not None]:
             raise UnreadableFile("; ".join(bad))
         days = sorted(r["batch_date"] for r in status)
+        if not days:
+            return
+        changes = self.tables.changes()
         for day in days:
-            earlier = self.facts().where(F.col("batch_date") < F.lit(day)).select("transaction_id")
-            rows = corrected.where(F.col("batch_date") == F.lit(day)).join(earlier, "transaction_id", "left_anti")
-            write_day(rows.dropDuplicates(["transaction_id"]).select(*TX_COLUMNS),
-                      self._p("fact_transactions"), "batch_date", day)
-            self._drop_repeats_after(day)
-            write_day(self.spark.createDataFrame([], "reason string, batch_date date"),
-                      self._p("rejected_files"), "batch_date", day)
-        if days:
-            self.refill_report(days[0], max(self.done_days(), default=days[0]))
-
-    def _drop_repeats_after(self, day: dt.date) -> None:
+            self._store_facts(corrected.where(F.col("batch_date") == F.lit(day)), day, changes)
+            self._drop_repeats_after(day, changes)
+            changes.clear_day(REJECTED, day)
+        self._refill_report(days[0], max(changes.days(REPORTS), default=days[0]), changes)
+        changes.commit()
+
+    def _drop_repeats_after(self, day: dt.date, changes: Changes) -> None:
         """Remove the transactions of ``day`` from the days after it."""
-        own = self.facts().where(F.col("batch_date") == F.lit(day)).select("transaction_id")
-        later = self.facts().where(F.col("batch_date") > F.lit(day))
+        own = changes.read(FACTS, TRANSACTIONS, [day]).select("transaction_id")
+        near = self._same_ids(changes.notes[FACTS, day], changes, [d for d in changes.days(FACTS) if d > day])
+        later = changes.read(FACTS, TRANSACTIONS, near)
         touched = later.join(own, "transaction_id", "left_semi").select("batch_date").distinct()
-        days = [r["batch_date"] for r in touched.collect()]
-        if not days:
-            return
-        # Stored apart first, since a table cannot be replaced while it is read.
-        path = new_run_dir(self.spark, "facts-once")
-        write_replace(later.where(F.col("batch_date").isin(days)).join(own, "transaction_id", "left_anti"), path)
-        remaining = self.spark.read.schema(TRANSACTIONS).parquet(path).select(*TX_COLUMNS)
-        for other in days:
-            write_day(remaining.where(F.col("batch_date") == F.lit(other)), self._p("fact_transactions"), "batch_date", other)
+        for other in [r["batch_date"] for r in touched.collect()]:  # at most one row per day
+            remaining = changes.read(FACTS, TRANSACTIONS, [other]).join(own, "transaction_id", "left_anti")
+            changes.write_day(FACTS, remaining.select(*TX_COLUMNS), other, changes.notes[FACTS, other])
 
 
 def replace_report_days(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date]) -> None:
@@ -356,9 +386,6 @@ def replace_report_days(spark: SparkSession, rows: DataFrame, path: str, days: l
             write_day(rows.where(F.lit(False)), path, "report_dt", day)
 
 
-_DONE_SCHEMA = "finished date, batch_date date"
-
-
 def batch_days(first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> list[dt.date]:
     """Every calendar day from ``first`` to ``last``, in order."""
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

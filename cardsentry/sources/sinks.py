@@ -44,10 +44,14 @@ def write_day(df: DataFrame, path: str, column: str, day: dt.date) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The store that holds ``path``, and the path as this store takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
