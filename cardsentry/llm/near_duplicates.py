@@ -1,7 +1,13 @@
-"""Near-duplicate documents by MinHash: banded buckets, star-shaped candidates, exact confirmation."""
+"""Near-duplicate documents by MinHash: banded buckets, star-shaped candidates, exact confirmation.
+
+Bucket members are compared with three centres, so a bucket of n members gives at most 3n
+pairs. What a crowded bucket leaves open is sorted out by longer keys, under which only
+members that are more alike still meet.
+"""
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +20,9 @@ from cardsentry.llm.common import stored
 from cardsentry.llm.components import connected_components
 from cardsentry.llm.shingles import OnePermutation, WordHashes, shingle_set
 
+#: Longer keys per document. At 85 % a pair of texts shares about nine of them.
+_FINER_KEYS = 64
+
 
 def _sketches(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """Per document: set size, 128-bit digest of the set, and its band keys."""
@@ -65,46 +74,57 @@ def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "members_a", "members_b").mapInArrow(confirm, "a long, b long")
 
 
-def _star_candidates(buckets: DataFrame, stars: int) -> DataFrame:
-    """Pairs of each bucket's members with its ``stars`` centres.
+def _star_candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's members with its centres, less those of one root or of too different sizes.
 
-    A centre is the member that comes first in a random order. The first order
-    is the same in all buckets, so a large group gathers around few centres. The
-    others differ by bucket, so that two similar documents, which share many
-    buckets, meet even where a third one is the common centre. A bucket of n
-    members gives at most ``stars * n`` pairs.
+    Centres are the most popular member, and the first and last in a random order of the
+    bucket's own. The last two are never the same, so buckets of up to three are compared in full.
+    """
+    order = F.xxhash64("id", "key")
+    best = members.groupBy("key").agg(F.max_by("id", "popularity").alias("top"), F.min_by("id", order).alias("first"),
+                                      F.max_by("id", order).alias("last"))
+    centre = F.explode(F.array_distinct(F.array("top", "first", "last"))).alias("id")
+    centres = stored(best.select("key", centre).join(members, ["key", "id"]).select(
+        "key", *[F.col(c).alias(f"centre_{c}") for c in ("id", "root", "size")]), "centres")
+    fits = 100 * F.least("size", "centre_size") >= percent * F.greatest("size", "centre_size")
+    met = members.join(centres, "key").where((F.col("root") != F.col("centre_root")) & fits)
+    return met.select(F.least("id", "centre_id").alias("a"), F.greatest("id", "centre_id").alias("b")).distinct()
+
+
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """Members of all buckets with more than one: the bucket's size ``n``, the id, its set's size and its popularity.
+
+    Popularity is how many others an id meets in all its buckets, ties broken by a hash. The text
+    from which others were made keeps all its keys, so it leads most of its buckets.
     """
-    order = [F.xxhash64("id"), *(F.xxhash64("id", "key", F.lit(i)) for i in range(1, stars))]
-    centres = stored(
-        buckets.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
-                                   *(F.min(o).alias(f"first{i}") for i, o in enumerate(order)))
-        .where("lo < hi").drop("lo", "hi"), "shared-buckets")
-    members = stored(buckets.join(centres, "key"), "bucket-members")
-    named = [members.where(order[i] == F.col(f"first{i}")).select("key", F.col("id").alias("centre"))
-             for i in range(stars)]
-    all_centres = stored(_union(named).distinct(), "centres")
-    pairs = members.select("key", "id").join(all_centres, "key").where("id != centre")
-    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-
-
-def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one group, with their ``root`` and the bucket's size ``n``."""
-    rooted = stored(members.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("root")),
-                    "rooted-members")
-    mixed = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"),
-                                      F.min(F.xxhash64("id")).alias("first")).where("lo < hi").drop("lo", "hi")
-    return stored(rooted.join(stored(mixed, "mixed-buckets"), "key"), "open-members")
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    whole = frames[0]
-    for frame in frames[1:]:
-        whole = whole.union(frame)
-    return whole
+    buckets = sets.select(F.explode("bands").alias("key"), "id", "size")
+    sizes = stored(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+    members = stored(buckets.join(sizes, "key"), "bucket-members")
+    met = F.least(F.sum("n"), F.lit(1 << 40)) * (1 << 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    popularity = stored(members.groupBy("id").agg(met.alias("popularity")), "popularity")
+    return stored(members.join(popularity, "id").withColumn("root", F.col("id")), "ranked-members")
+
+
+def _finer_members(members: DataFrame, groups: DataFrame, sets: DataFrame, bands: int) -> DataFrame:
+    """Members of the crowded buckets that still hold several groups, in buckets of longer keys.
+
+    A longer key joins three band keys. Pairs at the limit share many of them, and less
+    similar ones, which fill a crowded bucket, few.
+    """
+    crowded = members.where("n > 3").drop("root").join(groups, "id", "left").withColumn("root", F.coalesce("component_id", "id"))
+    crowded = stored(crowded.select("key", "id", "root", "popularity"), "crowded-members")
+    several = crowded.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
+    unsettled = stored(crowded.join(several, "key").select("id", "root", "popularity").distinct(), "unsettled")
+    draw = random.Random(_FINER_KEYS)
+    chosen = [draw.sample(range(bands), min(3, bands)) for _ in range(_FINER_KEYS)]
+    keys = F.array(*[F.xxhash64(F.lit(i), *[F.get("bands", F.lit(band)) for band in three]) for i, three in enumerate(chosen)])
+    finer = stored(sets.join(unsettled, "id").select(F.explode(keys).alias("key"), "id", "size", "root", "popularity"), "finer-buckets")
+    mixed = finer.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
+    return stored(finer.join(mixed.select("key"), "key"), "finer-members")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80, bands: int = 32, rows: int = 4, stars: int = 3) -> DataFrame:
+                    percent: int = 80, bands: int = 32, rows: int = 4) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` similar.
 
     Returns one row per input row: the id, ``n_shingles`` (set size),
@@ -112,10 +132,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` (whether it is that smallest id).
 
     Documents with equal sets are first merged through a digest of the set.
-    One of each is sketched into ``bands`` buckets; bucket members are compared
-    with a few centres. While a bucket holds several groups, more centres are
-    drawn, until all members are compared or joined. Every candidate is
-    confirmed on full sets.
+    One of each is sketched into ``bands`` buckets, whose members are compared
+    with three centres. Members of crowded buckets that still hold several
+    groups meet once more under longer keys. Every candidate is confirmed on full sets.
     Null and word-less texts have no shingles and link with nothing. Rows that
     repeat an id share one component; a null id stays alone and is kept.
     """
@@ -125,12 +144,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     firsts = stored(filled.groupBy("high", "low").agg(F.min("id").alias("first")), "equal-sets")
     copies = filled.select("id", "high", "low").join(firsts, ["high", "low"]).where("id != first").select("id", "first")
-    buckets = filled.join(firsts.select(F.col("first").alias("id"), "high", "low"), ["id", "high", "low"]).select(
-        F.explode("bands").alias("key"), "id")
+    distinct = stored(filled.join(firsts.select(F.col("first").alias("id"), "high", "low"), ["id", "high", "low"]).select(
+        "id", F.col("n_shingles").alias("size"), "bands"), "distinct-sets")
 
-    buckets = stored(buckets, "buckets")
-    pairs = stored(_star_candidates(buckets, stars), "candidates")
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    members = _bucket_members(distinct)
+    pairs = stored(_star_candidates(members, percent), "candidates")
+    involved = members.select("id").distinct()
     sets = stored(_full_sets(texts.join(stored(involved, "involved"), "id"), words), "sets")
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -139,25 +158,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .join(sets.select(F.col("id").alias("a"), F.col("members").alias("members_a")), "a"))
         return stored(_confirmed(with_sets, percent), "confirmed")
 
-    links = links_among(pairs).union(copies)
-    groups = stored(connected_components(links), "components")
-    compared, members = pairs, buckets
-    while not (members := _open_members(members, groups)).isEmpty():
-        stars *= 4
-        # The same ids are centres in all buckets of a size, so their pairs are compared once.
-        drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("n") < F.lit(stars << 30)
-        is_centre = drawn | (F.xxhash64("id") == F.col("first"))
-        centres = members.where(is_centre).select("key", F.col("id").alias("centre"), F.col("root").alias("centre_root"))
-        met = members.join(centres, "key").where("root != centre_root")
-        pairs = stored(met.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-                       .join(compared, ["a", "b"], "left_anti"), "candidates")
-        compared, members = compared.union(pairs), members.where(~is_centre).select("key", "id")
-        found = links_among(pairs)
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = stored(connected_components(links), "components")
-
-    result = sketches.select("id", "n_shingles").join(groups, "id", "left")
-    component = F.coalesce("component_id", "id")
+    groups = stored(connected_components(links_among(pairs).union(copies)), "components")
+    finer = _finer_members(members, groups, distinct, bands)
+    more = links_among(stored(_star_candidates(finer, percent).join(pairs, ["a", "b"], "left_anti"), "finer-candidates"))
+
+    # The new links join whole groups, so only their ends' groups are walked again.
+    group_of = groups.select(F.col("id").alias("a"), F.col("component_id").alias("group_a"))
+    ends = more.join(group_of, "a", "left").join(group_of.toDF("b", "group_b"), "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+    merged = stored(connected_components(ends).toDF("group", "whole"), "merged-groups")
+
+    group = F.coalesce("component_id", "id")
+    result = sketches.select("id", "n_shingles").join(groups, "id", "left").withColumn("group", group).join(merged, "group", "left")
+    component = F.coalesce("whole", "group")
     return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                          component.eqNullSafe(F.col("id")).alias("kept"))

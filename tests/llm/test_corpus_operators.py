@@ -51,6 +51,21 @@ def test_near_duplicates(spark):
 
 
 def test_near_duplicates_in_crowded_buckets(spark):
+    """Variants of one text share crowded buckets, and only those of a pair are similar enough."""
+    r, base, rows = random.Random(11), prose(150, 3).split(), []
+    for i in range(400):
+        words = list(base)
+        for at in r.sample(range(150), 8):
+            words[at] = f"own{i}x{at}"
+        rows.append((2 * i, " ".join(words), "a"))
+        if i % 4 == 0:
+            words[r.randrange(150)] = "last"
+            rows.append((2 * i + 1, " ".join(words), "a"))
+    found = near_duplicates(docs(spark, rows), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _, _ in rows}
+
+
+def test_near_duplicates_under_few_keys(spark):
     """Variants of one text share few, crowded buckets, and only those of a pair are similar enough."""
     base, rows = [f"common{i}" for i in range(120)], []
     for i in range(60):
@@ -60,6 +75,24 @@ def test_near_duplicates_in_crowded_buckets(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(60)}
 
 
+def test_near_duplicates_equal_all_pairs(spark):
+    """Texts of one origin with few or many changes, some shared, against a comparison of all pairs."""
+    r, base, texts = random.Random(12), prose(150, 4).split(), []
+    for _ in range(500):
+        words = list(r.choice(texts) if texts and r.random() < 0.3 else base)
+        for at in r.sample(range(150), r.randrange(12)):
+            words[at] = r.choice(WORDS)
+        texts.append(words)
+    sets = [{tuple(words[i:i + 3]) for i in range(148)} for words in texts]
+    root = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if root[i] != root[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            low, high = sorted((root[i], root[j]))
+            root = [low if x == high else x for x in root]
+    found = near_duplicates(docs(spark, [(i, " ".join(t), "a") for i, t in enumerate(texts)]), words=3, percent=85)
+    assert [r.component_id for r in sorted(found.collect())] == root
+
+
 def test_shared_lines(spark):
     line = "This line stands on many sites."
     rows = [(i, f"own text number {i} of this site\n{line}", f"s{i}") for i in range(6)] + [(9, None, "s1"), (10, "", None)]
