@@ -11,7 +11,7 @@ from cardsentry.llm.common import stored
 def _line_keys(text: Column) -> Column:
     """One hash per line, in order; null for lines without a letter."""
     def key(line: Column) -> Column:
-        plain = F.lower(F.trim(line))
+        plain = F.lower(F.btrim(line, F.lit(" \t\v\f\r")))
         return F.when(plain.rlike(r"\p{L}"), F.xxhash64(plain))
 
     return F.transform(F.split(text, "\n"), key)
@@ -24,8 +24,9 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Lines are compared without case and outer blanks, short menu and button
     lines like long ones. Lines without a letter, such as rules and closing
     brackets, are layout and always stay. Returns all columns of ``docs``, with the cleaned
-    text, and ``n_removed``. Null texts stay null, a null site counts for
-    nothing, and rows that repeat an id share their decisions.
+    text, and ``n_removed``, which replaces a column of that name. Null texts stay
+    null, a null site counts for nothing, and rows that repeat an id, or have none,
+    share their decisions.
 
     A HyperLogLog sketch of the sites is built for each line that occurs often
     enough to matter, and sketches merge by aggregation. Lines whose estimate
@@ -48,11 +49,12 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hits = (shared.join(boilerplate, "line").groupBy("id").agg(F.collect_set("line").alias("lines"))
             .select(F.col("id").alias("__id"), F.col("lines").alias("__lines")))
     # The hits grow with the texts, so they are never broadcast: the plan is the same at every size.
-    found = docs.join(stored(hits, "line-hits").hint("merge"), F.col(id_col) == F.col("__id"), "left")
+    found = docs.join(stored(hits, "line-hits").hint("merge"), F.col(id_col).eqNullSafe(F.col("__id")), "left")
     lines = F.split(F.col(text_col), "\n")
     pairs = F.arrays_zip(lines.alias("line"), _line_keys(F.col(text_col)).alias("key"))
     stay = F.filter(pairs, lambda p: p["key"].isNull() | ~F.array_contains("__lines", F.coalesce(p["key"], F.lit(0))))
     kept = F.when(F.col("__lines").isNull(), lines).otherwise(F.transform(stay, lambda p: p["line"]))
-    columns = [F.array_join("__kept", "\n").alias(text_col) if c == text_col else F.col(c) for c in docs.columns]
+    columns = [F.array_join("__kept", "\n").alias(text_col) if c == text_col else F.col(c)
+               for c in docs.columns if c != "n_removed"]
     return found.withColumn("__kept", kept).select(
         *columns, F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)).alias("n_removed"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Published with the rank files of this family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_LIMIT = 1 << 20
+_MEMO_LIMIT = 1 << 19
 _NO_PAIR = 1 << 62
 _POSITION = (1 << 32) - 1
 _SYMBOL = "\ue000"
@@ -41,6 +41,10 @@ def newer_characters() -> str:
     return "".join(sorted(newer))
 
 
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 class PairEncoder(dict):
     """Maps a piece of text to its ids, little-endian 32-bit integers, and remembers them.
 
@@ -49,8 +53,7 @@ class PairEncoder(dict):
 
     def __init__(self, rank_file: bytes, pattern: str, newer: str):
         super().__init__()
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = _ranks(rank_file)
         self.pattern = regex.compile(pattern)
         self.newer = dict.fromkeys(map(ord, newer), _SYMBOL)
         self.first_newer = min(newer, default="\U0010ffff")
@@ -117,9 +120,6 @@ class PairEncoder(dict):
         """Ids of a whole text; null is the empty text."""
         return b"".join(map(self.__getitem__, self.pieces(text))) if text else b""
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, array("I", ids)))
-
 
 @lru_cache(maxsize=1)
 def pair_encoder(rank_file: bytes, pattern: str, newer: str) -> PairEncoder:
@@ -155,12 +155,12 @@ def encode_byte_pairs(docs: DataFrame, rank_file: str | None = None, pattern: st
 
 def decode_byte_pairs(encoded: DataFrame, rank_file: str | None = None, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``encode_byte_pairs`` with ``decoded``, the bytes that their ids stand for; null ids give null."""
-    vocabulary, newer = _vocabulary(rank_file), newer_characters()
+    vocabulary = _vocabulary(rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = pair_encoder(vocabulary, SPLIT_PATTERN, newer)
+        token = {rank: token for token, rank in _ranks(vocabulary).items()}.__getitem__
         for batch in batches:
-            found = [None if ids is None else encoder.decode(ids) for ids in batch.column(1).to_pylist()]
+            found = [None if ids is None else b"".join(map(token, array("I", ids))) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=["id", "ids", "decoded"])
 
     rows = encoded.select(F.col(id_col).cast("long").alias("id"), "ids")

@@ -88,7 +88,8 @@ def exact_top_k(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vecto
     ``vec_id`` and ``score``; ties go to the smaller id and a row never finds
     itself. Rows without an id, null vectors and vectors that hold a null, NaN
     or infinite component take no part. A shorter vector counts as if it ended
-    in zeros.
+    in zeros. Of query rows that repeat an id the smallest vector asks, and none of
+    them finds another; candidates that repeat an id each count.
 
     Queries are taken in blocks of about ``block`` rows, which bounds what is
     broadcast. Every partition reports its k best scores; the k-th best of all
@@ -100,7 +101,7 @@ def exact_top_k(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vecto
     ints = stored(vectors.where(usable & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"),
         F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector")), "vectors")
-    asked = ints.where(is_query.replace(id_col, "id"))
+    asked = ints.where(is_query.replace(id_col, "id")).groupBy("id").agg(F.min("vector").alias("vector"))
     total, width = asked.count(), ints.agg(F.max(F.size("vector"))).first()[0] or 0
     blocks = -(-total // block)
 

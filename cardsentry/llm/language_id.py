@@ -49,12 +49,13 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``per_language`` bounds the training documents of one language. They are
     spread over the whole table: the documents are hashed into that many slots
-    and each slot gives the one with the smallest id.
+    and each slot gives the one whose second hash is smallest.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("id is not null and text is not null and lang is not null")
     slot = F.pmod(F.xxhash64("id"), F.lit(per_language))
-    chosen = rows.groupBy("lang", slot.alias("slot")).agg(F.min("id").alias("id")).select("id", "lang")
+    chosen = rows.groupBy("lang", slot.alias("slot")).agg(
+        F.min_by("id", F.xxhash64("id", F.lit("draw"))).alias("id")).select("id", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

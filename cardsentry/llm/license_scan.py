@@ -76,16 +76,20 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     so that added or missing words do not split a match; the span must hold at
     least ``min_share`` of the pairs and be at most half as long again as the
     template. Returns the id, ``label``, ``exact``, ``first_word`` (from 0) and
-    ``share``.
+    ``share``. A place in a template votes once per diagonal, so rows that repeat an
+    id and text find the same as one of them, and rows without an id count as
+    one document.
 
     The table of templates is an argument of the program, so it is broadcast.
     """
+    if any(len(t.words) > 64 for t in templates):
+        raise ValueError("a template has at most 64 words")
     pairs = docs.select(F.col(id_col).alias("id"),
                         F.posexplode(_pair_hashes(words_of(F.col(text_col)))).alias("place", "pair"))
     hits = pairs.join(F.broadcast(_template_positions(docs.sparkSession, templates)), "pair")
     diagonals = stored(
         hits.groupBy("id", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")), "diagonals")
+        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, at)"))).alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")), "diagonals")
 
     phrases = diagonals.where("exact and votes = pairs").select(
         "id", "label", "exact", F.col("diagonal").cast("long").alias("first_word"), F.lit(1.0).alias("share"))
@@ -120,7 +124,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.collect_set(F.when(F.col("exact"), F.col("label"))).alias("base"), F.collect_set("label").alias("all"),
         F.max("share").alias("score"))
     sizes = docs.select(id_col, F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
-    return sizes.join(found, F.col(id_col) == F.col("__id"), "left").select(
+    return sizes.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left").select(
         id_col, "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"), "first_word", "last_word",
         _joined(F.col("base")).alias("base_labels"), _joined(F.col("all")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -122,8 +122,9 @@ class TokenFileReader:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = 1, file_tokens: int = 1 << 26) -> DataFrame:
-    """Encode whole texts and write them in ascending id order; returns the list of files.
+                      text_col: str = "text", end_id: int = 1, file_tokens: int = 1 << 26,
+                      order: Column | None = None) -> DataFrame:
+    """Encode whole texts and write them in ascending id order, or in that of ``order``; returns the list of files.
 
     Each document's ids end with ``end_id``; a null text has that id alone.
     Rows without an id come first, and rows that repeat an id stand side by
@@ -156,8 +157,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col
             pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()),
                        ("n_tokens", pa.int64())]))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    files = stored(rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, _FILES), "token-list")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       (F.col(id_col).cast("long") if order is None else order).alias("place"))
+    placed = rows.repartitionByRange("place").sortWithinPartitions("place").select("id", "text")
+    files = stored(placed.mapInArrow(write, _FILES), "token-list")
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).drop("part", "seq")
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardsentry.llm.backoff_lm import backoff_scores
@@ -102,6 +103,20 @@ def test_shared_lines(spark):
     assert all(r.n_removed == 0 for r in kept)
 
 
+def test_shared_lines_with_other_blanks_and_no_ids(spark):
+    """Tabs and carriage returns at the ends of a line do not matter; rows without an id are cleaned too."""
+    rows = [(None if i == 7 else i, f"own text {i}\nMore like this{chr(9) + chr(13) if i % 2 else ''}", f"s{i}") for i in range(8)]
+    found = remove_shared_lines(docs(spark, rows).withColumn("n_removed", F.lit("x"))).collect()
+    assert sorted(r.text for r in found) == [f"own text {i}" for i in range(8)] and {r.n_removed for r in found} == {1}
+
+
+def test_training_texts_come_from_the_whole_table(spark):
+    """Only the last ids hold the letter z, and the profile knows it."""
+    rows = [(i, "abc" if i < 5_000 else "zzz", "a") for i in range(10_000)]
+    learned = learn_profiles(docs(spark, rows).withColumn("lang", F.lit("xx")), per_language=50)
+    assert {ord("a"), ord("z")} <= set(learned["xx"])
+
+
 def test_short_shared_lines(spark):
     rows = [(i, f"Home\nown text {i}\n---\nMENÜ ", f"s{i}") for i in range(6)]
     found = remove_shared_lines(docs(spark, rows)).collect()
@@ -123,6 +138,13 @@ def test_archives(spark):
                      b"Content-Length: 5\r\n\r\nabc\r\n\r\n")  # deliberately wrong length
 
 
+def test_licenses_in_repeated_rows(spark):
+    """Rows that repeat an id, or have none, find their phrases too."""
+    text = "the mit license and the apache license"
+    found = scan_licenses(docs(spark, [(1, text, "a"), (1, text, "a"), (None, "Apache License", "a")])).collect()
+    assert sorted((r.n_base, r.labels) for r in found) == [(1, "apache"), (2, "apache,mit"), (2, "apache,mit")]
+
+
 def test_licenses(spark):
     rows = [(1, "Under the MIT-License and the gnu GENERAL public license", "a"), (2, None, "a"), (3, "mit", "a"),
             (4, "Redistribution and use in source or binary forms with or without modification are permitted provided "
@@ -145,6 +167,13 @@ def test_token_files(spark):
         start += len(ids)
 
 
+def test_top_k_of_repeated_queries(spark):
+    rows = [(50, [1.0, 0.0]), (50, [0.0, 2.0]), (1, [1.0, 1.0]), (2, [0.0, 3.0]), (2, [0.0, 3.0])]
+    found = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 50 = 0", k=2)
+    assert sorted(map(tuple, found.collect())) == [(50, 1, 2, 512 * 768), (50, 2, 2, 512 * 768)]
+    assert exact_top_k(spark.createDataFrame([], "vec_id long, embedding array<double>"), "vec_id % 50 = 0").count() == 0
+
+
 def test_top_k(spark):
     numbers = np.random.default_rng(3).normal(size=(120, 8)).round(1)
     numbers[50:60] = numbers[0]  # ties
@@ -159,6 +188,27 @@ def test_top_k(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_weights_are_powers_of_shares(spark):
+    """The exponent stops at the wanted entropy or where the smallest source is read often enough."""
+    sizes = {"a": 400, "b": 100, "c": 50}
+    rows = [(1000 * k + i, prose(100, i), name) for k, (name, n) in enumerate(sizes.items()) for i in range(n)]
+    for limits in ({"min_entropy": 0.9, "max_passes": 50.0}, {"min_entropy": 1.0, "max_passes": 2.0}):
+        weight = {r.source: r.mix_weight for r in mix_sources(docs(spark, rows), block_tokens=500, **limits).collect()}
+        exponents = [np.log(weight["a"] / weight[s]) / np.log(sizes["a"] / sizes[s]) for s in ("b", "c")]
+        assert sum(weight.values()) == pytest.approx(1) and exponents[0] == pytest.approx(exponents[1], abs=1e-6)
+        entropy = -sum(w * np.log(w) for w in weight.values()) / np.log(3)
+        passes = 8 ** (1 - exponents[0])
+        reached = entropy if limits["min_entropy"] < 1 else passes / 2
+        assert reached == pytest.approx(min(limits["min_entropy"], 1), abs=1e-4)
+
+
+def test_mixing_replaces_columns_of_its_names(spark):
+    rows = docs(spark, [(i, prose(20, i), "a") for i in range(5)]).withColumns(
+        {name: F.lit(7) for name in ("blocks", "mix_pass", "mix_weight", "tokens", "passes")})
+    mixed = mix_sources(rows)
+    assert mixed.count() == 5 and mixed.columns.count("mix_pass") == 1 and {r.blocks for r in mixed.collect()} == {7}
+
+
 def test_mixing(spark):
     rows = [(i, prose(100, i), "big" if i < 900 else f"small{i % 3}") for i in range(990)] + [(2000, None, None), (2001, "", "big")]
     mixed = mix_sources(docs(spark, rows), block_tokens=500).toPandas()
