@@ -1,4 +1,8 @@
-"""From raw documents to token files for training, in five stages."""
+"""From raw documents to token files for training, in five stages.
+
+Rows that repeat an id share every decision. A null text goes in the first stage, and rows
+without an id are never taken for copies. An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -44,8 +48,13 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, and return each document's place and checksum as read back from them."""
-    return read_token_files(write_token_files(docs)).select(
+    """Write token files, and return each document's place and checksum as read back from them.
+
+    The documents are written in a random order, in which sources alternate at their shares and
+    copies of a document lie apart.
+    """
+    shuffled = F.xxhash64("doc_id", F.monotonically_increasing_id())
+    return read_token_files(write_token_files(docs, order=shuffled)).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
