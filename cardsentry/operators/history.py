@@ -465,12 +465,12 @@ def _next_list(state: Column, event: Column) -> Column:
     )
 
 
-def _as_written_versions(counted: DataFrame, days: list) -> DataFrame:
+def _as_written_versions(snapshots: DataFrame, days: list) -> DataFrame:
     """Versions of all terminals with an id: one fold over each terminal's listings, in order."""
-    calendar = counted.sparkSession.createDataFrame([(i, d) for i, d in enumerate(days)], "day int, snapshot_date date")
+    calendar = snapshots.sparkSession.createDataFrame([(i, d) for i, d in enumerate(days)], "day int, snapshot_date date")
     listings = (
-        counted.where(F.col(KEY).isNotNull()).join(F.broadcast(calendar), "snapshot_date")
-        .groupBy(KEY, "day").agg(F.collect_list(F.struct(*ATTRS, F.col("n").alias("copies"))).cast(_ROWS).alias("listed"))
+        snapshots.where(F.col(KEY).isNotNull()).join(F.broadcast(calendar), "snapshot_date")
+        .groupBy(KEY, "day").agg(F.collect_list(F.struct(*ATTRS, F.lit(1).alias("copies"))).cast(_ROWS).alias("listed"))
         .groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("day", "listed"))).alias("listings"))
     )
     first = F.element_at("listings", 1)
@@ -495,19 +495,17 @@ def _as_written_versions(counted: DataFrame, days: list) -> DataFrame:
 def rebuild_as_written_history(snapshots: DataFrame, days: list) -> DataFrame:
     """The original merge's history after ``days`` (sorted list days), in one pass.
 
-    Terminals with an id take one shuffle by terminal and a fold over each one's
-    listings. List rows
-    with a null key never match anything, so each stays open and is copied as
-    a tombstone on every later day: a row first listed on day i with k
+    Terminals with an id take a fold over each one's listings. List rows with a null key never match anything, so each stays open and is
+    copied as a tombstone on every later day: a row first listed on day i with k
     identical copies has, on the j-th later day, a tombstone with k * 2^(j-1)
     copies. That chain is computed directly against the calendar. Counts are
     64-bit, so the chain is exact for up to 62 later days.
     """
     spark = snapshots.sparkSession
-    counted = snapshots.repartition(KEY).groupBy("snapshot_date", *TERMINAL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    keyed = _as_written_versions(counted, days)
+    keyed = _as_written_versions(snapshots, days)
+    without_id = snapshots.where(F.col(KEY).isNull()).groupBy("snapshot_date", *TERMINAL_COLUMNS).agg(F.count("*").alias("n"))
     calendar = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "day_index int, day date")
-    origins = counted.where(F.col(KEY).isNull()).join(
+    origins = without_id.join(
         F.broadcast(calendar.withColumnRenamed("day", "snapshot_date")), "snapshot_date"
     )
     first_rows = origins.select(
@@ -520,6 +518,6 @@ def rebuild_as_written_history(snapshots: DataFrame, days: list) -> DataFrame:
         open_end().alias("end_dttm"), F.lit(1).alias("deleted_flg"),
         F.when(F.col("j") - F.col("day_index") > 62, F.raise_error(F.lit(
             "a terminal without an id doubles every day and passes the largest count after 62 days")).cast("long"))
-        .otherwise(F.col("n") * F.expr("shiftleft(1L, j - day_index - 1)")).alias("copies"),
+        .otherwise(F.col("n") * F.expr("shiftleft(1L, greatest(j - day_index - 1, 0))")).alias("copies"),
     )
     return keyed.unionByName(first_rows).unionByName(chain)

@@ -200,15 +200,11 @@ def fraud_city(clients, accounts, cards, transactions, history, report_dt, busy=
 
 
 def reject_lags(df: DataFrame, busy=()) -> DataFrame:
-    """Results one, two and three rows back and the time three rows back, per card."""
+    """Results, times and ids one, two and three rows back, per card."""
     return with_lags(
         df, "card_num", [("transaction_date", True), ("transaction_id", True)],
-        {
-            "_r1": ("oper_result", 1),
-            "_r2": ("oper_result", 2),
-            "_r3": ("oper_result", 3),
-            "_t3": ("transaction_date", 3),
-        },
+        {f"_{name}{i}": (column, i) for i in (1, 2, 3)
+         for name, column in (("r", "oper_result"), ("t", "transaction_date"), ("id", "transaction_id"))},
         busy,
     )
 
@@ -289,30 +285,68 @@ def fraud_account_strict(clients, accounts, cards, tx_once, report_dt, owners=No
     return _strict_report(hits, LABEL_ACCOUNT, report_dt)
 
 
+def _before(number: str, time: str) -> Column:
+    """An earlier transaction that a rule looked at."""
+    return F.struct(F.col(number).alias("item"), F.col(time).alias("since"))
+
+
+def alert_reasons(tx_once: DataFrame, blacklist: DataFrame, history: DataFrame, owners: DataFrame, busy=()) -> DataFrame:
+    """The facts behind each strict alert: an expiry date, a listing, or the earlier transactions that set off the rule.
+
+    Distinct rows of transaction_id, event_type, passport, ``reason``, ``item`` (the account or
+    the earlier transaction) and ``since``. ``owners`` are the distinct ``owner_paths``.
+    """
+    day, no_item = F.to_date("transaction_date"), F.lit(None).cast("string")
+
+    def reasons(rows: DataFrame, label: str, *found: tuple[Column, str, Column, Column]) -> DataFrame:
+        each = [F.when(holds, F.struct(F.lit(reason).alias("reason"), item.alias("item"), since.cast("timestamp_ntz").alias("since")))
+                for holds, reason, item, since in found]
+        return rows.select("transaction_id", F.lit(label).alias("event_type"), F.col("passport_num").alias("passport"),
+                           F.explode(F.array_compact(F.array(*each))).alias("_r")).select(
+            "transaction_id", "event_type", "passport", "_r.*").distinct()
+
+    of_card = tx_once.select("transaction_id", "transaction_date", "card_num").join(owners, "card_num")
+    listed = of_card.where(F.col("client_id").isNotNull()).join(
+        first_listing(blacklist), F.col("passport_num") == F.col("passport"), "left").drop("passport")
+    passports = owners.select("card_num", "passport_num").distinct()
+    moved = city_changes(tx_once, history, busy).where(F.col("gap_seconds") < HOUR).join(passports, "card_num", "left")
+    refused = rejects_before(tx_once, busy).where(F.col("gap_seconds") < HALF_HOUR).join(passports, "card_num", "left")
+    always = F.lit(True)
+    return (
+        reasons(listed, LABEL_PASSPORT, (day > F.col("passport_valid_to"), "expired", no_item, F.col("passport_valid_to")),
+                (day >= F.col("first_listed"), "listed", no_item, F.col("first_listed")))
+        .unionByName(reasons(of_card, LABEL_ACCOUNT, (F.col("valid_to") < day, "expired", F.col("account"), F.col("valid_to"))))
+        .unionByName(reasons(moved, LABEL_CITY, (always, "other city", F.col("previous.item"), F.col("previous.since"))))
+        .unionByName(reasons(refused, LABEL_REJECTS, *[
+            (always, "rejected", F.col("rejected")[i]["item"], F.col("rejected")[i]["since"]) for i in range(3)]))
+    )
+
+
 def transactions_with_city(tx_once: DataFrame, history: DataFrame) -> DataFrame:
     """Each transaction with the city of its terminal's version live at its time (or null)."""
     return join_live_version(tx_once, history, "terminal", "transaction_date")
 
 
 def city_changes(tx_once: DataFrame, history: DataFrame, busy=()) -> DataFrame:
-    """Transactions in another city than the card's previous located one, with the seconds between them."""
+    """Transactions in another city than the card's previous located one, with that one and the seconds between them."""
     located = transactions_with_city(
         tx_once.select("transaction_id", "transaction_date", "card_num", "terminal"), history
     ).where(F.col("terminal_city").isNotNull())
     lagged = with_lags(
         located, "card_num", [("transaction_date", True), ("transaction_id", True)],
-        {"_prev_city": ("terminal_city", 1), "_prev_ts": ("transaction_date", 1)}, busy,
+        {"_prev_city": ("terminal_city", 1), "_prev_ts": ("transaction_date", 1), "_prev_id": ("transaction_id", 1)}, busy,
     )
     return lagged.where(F.col("terminal_city") != F.col("_prev_city")).select(
-        "transaction_id", "transaction_date", "card_num",
+        "transaction_id", "transaction_date", "card_num", _before("_prev_id", "_prev_ts").alias("previous"),
         seconds_between(F.col("transaction_date"), F.col("_prev_ts")).alias("gap_seconds"))
 
 
 def rejects_before(tx_once: DataFrame, busy=()) -> DataFrame:
-    """Transactions that follow three rejections on their card, with the seconds since the first of these."""
+    """Transactions that follow three rejections on their card, with these and the seconds since the first."""
     lagged = reject_lags(tx_once.select("transaction_id", "transaction_date", "card_num", "oper_result"), busy)
     return lagged.where(_three_rejects()).select(
         "transaction_id", "transaction_date", "card_num",
+        F.array(*[_before(f"_id{i}", f"_t{i}") for i in (1, 2, 3)]).alias("rejected"),
         seconds_between(F.col("transaction_date"), F.col("_t3")).alias("gap_seconds"))
 
 

@@ -148,6 +148,13 @@ def fraud_report_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append_report(spark, strict_report_rows(spark, data_dir), "report-strict", STRICT_REPORT)
 
 
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expiry dates, listings and earlier transactions behind the alerts of the strict report."""
+    t, tx = _strict_inputs(spark, data_dir)
+    owners = owner_paths(t.cards, t.accounts, t.clients).checkpoint()
+    return R.alert_reasons(tx.checkpoint(), t.blacklist, strict_history(spark, data_dir), owners, R.busy_cards(t.transactions))
+
+
 def alert_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict alerts per transaction day and alert type: rows and distinct transactions."""
     return strict_report_rows(spark, data_dir).groupBy("event_dt", "event_type").agg(
@@ -232,12 +239,8 @@ def join_existence(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.listed_or_expired(t.clients, t.blacklist, AS_OF)
 
 
-def owner_paths_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = BankTables(spark, data_dir)
-    return owner_paths(t.cards, t.accounts, t.clients)
-
-
-# Reference SQL (DuckDB) for the rules that need no terminal history.
+# Reference SQL (DuckDB) for the rules. Those on cities also read the terminal history after
+# all days, as written or strict, from a table terminal_history.
 _CUTOFF = "DATE '2021-03-28'"
 PASSPORT_RULE_AS_WRITTEN_SQL = f"""
 WITH flagged AS (
@@ -273,6 +276,21 @@ FROM l LEFT JOIN cards k ON k.card_num = l.card_num LEFT JOIN accounts a ON a.ac
 LEFT JOIN bank_clients c ON c.client_id = a.client
 WHERE r1 = 'REJECT' AND r2 = 'REJECT' AND r3 = 'REJECT' AND date_diff('second', t3, l.transaction_date) <> 1800
 """
+CITY_RULE_AS_WRITTEN_SQL = f"""
+WITH triples AS (
+  SELECT DISTINCT t.card_num, t.transaction_date, h.terminal_city
+  FROM card_transactions t LEFT JOIN terminal_history h ON h.terminal_id = t.terminal WHERE t.card_num IS NOT NULL),
+l AS (SELECT *, lag(terminal_city) OVER (PARTITION BY card_num ORDER BY transaction_date, terminal_city NULLS LAST) AS previous
+      FROM triples)
+SELECT CAST(l.transaction_date AS DATE) AS event_dt, c.passport_num AS passport,
+       concat_ws(' ', c.first_name, c.last_name, c.patronymic) AS fio, c.phone,
+       'suspicious location' AS event_type, {_CUTOFF} AS report_dt
+FROM l LEFT JOIN cards k ON k.card_num = l.card_num LEFT JOIN accounts a ON a.account = k.account
+LEFT JOIN bank_clients c ON c.client_id = a.client
+WHERE terminal_city <> previous
+"""
+REPORT_AS_WRITTEN_SQL = " UNION ALL ".join(f"SELECT * FROM ({sql})" for sql in (
+    PASSPORT_RULE_AS_WRITTEN_SQL, ACCOUNT_RULE_AS_WRITTEN_SQL, CITY_RULE_AS_WRITTEN_SQL, REJECTS_RULE_AS_WRITTEN_SQL))
 _STRICT_OWNERS = """
 tx AS (SELECT transaction_id, transaction_date, card_num, oper_result, terminal
        FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY batch_date) AS rn FROM card_transactions)
@@ -315,6 +333,61 @@ hits AS (
   FROM l LEFT JOIN owners o ON o.card_num = l.card_num
   WHERE r1 = 'REJECT' AND r2 = 'REJECT' AND r3 = 'REJECT' AND date_diff('second', t3, l.transaction_date) < 1800)
 """ + _STRICT_OUT.replace("{label}", "suspicious sum")
+CITY_RULE_STRICT_SQL = "WITH " + _STRICT_OWNERS + """,
+l AS (
+  SELECT tx.*, h.terminal_city, lag(h.terminal_city) OVER w AS previous, lag(transaction_date) OVER w AS before
+  FROM tx JOIN terminal_history h ON h.terminal_id = tx.terminal AND h.deleted_flg = 0
+    AND transaction_date BETWEEN h.start_dttm AND h.end_dttm
+  WHERE h.terminal_city IS NOT NULL
+  WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)),
+hits AS (
+  SELECT l.transaction_id, l.transaction_date, o.passport_num, o.fio, o.phone
+  FROM l LEFT JOIN owners o ON o.card_num = l.card_num
+  WHERE terminal_city <> previous AND date_diff('second', before, l.transaction_date) < 3600)
+""" + _STRICT_OUT.replace("{label}", "suspicious location")
+REPORT_STRICT_SQL = " UNION ALL ".join(f"SELECT * FROM ({sql})" for sql in (
+    PASSPORT_RULE_STRICT_SQL, ACCOUNT_RULE_STRICT_SQL, CITY_RULE_STRICT_SQL, REJECTS_RULE_STRICT_SQL))
+ALERT_EVIDENCE_SQL = "WITH " + _STRICT_OWNERS.replace("k.card_num, a.valid_to", "k.card_num, k.account, a.valid_to") + """,
+listed AS (SELECT passport, MIN(date) AS first_listed FROM passport_blacklist
+           WHERE date IS NOT NULL AND passport IS NOT NULL GROUP BY passport),
+moves AS (
+  SELECT tx.*, h.terminal_city, lag(h.terminal_city) OVER w AS previous, lag(transaction_id) OVER w AS item,
+         lag(transaction_date) OVER w AS since
+  FROM tx JOIN terminal_history h ON h.terminal_id = tx.terminal AND h.deleted_flg = 0
+    AND transaction_date BETWEEN h.start_dttm AND h.end_dttm
+  WHERE h.terminal_city IS NOT NULL
+  WINDOW w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY card_num ORDER BY transaction_date, transaction_id) AS n FROM tx),
+refused AS (
+  SELECT t.card_num, t.transaction_id, r.transaction_id AS item, r.transaction_date AS since,
+         count(*) OVER (PARTITION BY t.transaction_id) AS rejected,
+         min(r.transaction_date) OVER (PARTITION BY t.transaction_id) AS first, t.transaction_date
+  FROM numbered t JOIN numbered r ON r.card_num = t.card_num AND r.n BETWEEN t.n - 3 AND t.n - 1
+  WHERE r.oper_result = 'REJECT')
+SELECT DISTINCT transaction_id, 'invalid passport' AS event_type, passport_num, 'expired' AS reason, NULL AS item,
+       CAST(passport_valid_to AS TIMESTAMP) AS since
+FROM tx JOIN owners USING (card_num) WHERE client_id IS NOT NULL AND passport_valid_to < CAST(transaction_date AS DATE)
+UNION SELECT transaction_id, 'invalid passport', passport_num, 'listed', NULL, CAST(first_listed AS TIMESTAMP)
+FROM tx JOIN owners USING (card_num) JOIN listed ON passport = passport_num WHERE first_listed <= CAST(transaction_date AS DATE)
+UNION SELECT transaction_id, 'invalid account', passport_num, 'expired', account, CAST(valid_to AS TIMESTAMP)
+FROM tx JOIN owners USING (card_num) WHERE valid_to < CAST(transaction_date AS DATE)
+UNION SELECT transaction_id, 'suspicious location', passport_num, 'other city', item, since
+FROM moves LEFT JOIN owners USING (card_num)
+WHERE terminal_city <> previous AND date_diff('second', since, transaction_date) < 3600
+UNION SELECT transaction_id, 'suspicious sum', passport_num, 'rejected', item, since
+FROM refused LEFT JOIN owners USING (card_num) WHERE rejected = 3 AND date_diff('second', first, transaction_date) < 1800
+"""
+ALERTS_BY_DAY_SQL = f"""
+SELECT event_dt, event_type, count(*) AS n_alerts, count(DISTINCT transaction_id) AS n_transactions
+FROM ({REPORT_STRICT_SQL}) GROUP BY ALL
+"""
+ALERTS_BY_PASSPORT_SQL = f"""
+SELECT passport, count(DISTINCT transaction_id) FILTER (event_type = 'invalid passport'),
+       count(DISTINCT transaction_id) FILTER (event_type = 'invalid account'),
+       count(DISTINCT transaction_id) FILTER (event_type = 'suspicious location'),
+       count(DISTINCT transaction_id) FILTER (event_type = 'suspicious sum'), min(event_ts), max(event_ts)
+FROM ({REPORT_STRICT_SQL}) WHERE passport IS NOT NULL GROUP BY passport
+"""
 CARD_OWNERS_SQL = """
 SELECT DISTINCT k.card_num, k.account, c.client_id, c.passport_num,
        concat_ws(' ', c.last_name, c.first_name, c.patronymic) AS fio, c.phone

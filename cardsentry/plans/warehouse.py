@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.functions import batch_ts
+from cardsentry.operators.history import join_live_version, with_version_keys
 from cardsentry.operators.integrity import over_long_rows
 from cardsentry.operators.loading import (
     TX_COLUMNS,
@@ -13,9 +15,10 @@ from cardsentry.operators.loading import (
     file_status,
     first_deliveries,
 )
+from cardsentry.plans.terminals import strict_history
 from cardsentry.schemas import BLACKLIST_FACT, TRANSACTIONS, text_columns
 from cardsentry.session import new_run_dir
-from cardsentry.sources.sinks import write_partitions, write_replace
+from cardsentry.sources.sinks import stored, write_partitions, write_replace
 from cardsentry.sources.tables import BankTables
 
 DIMENSIONS = (
@@ -59,8 +62,8 @@ def load_dimensions_to(spark: SparkSession, data_dir: str, root: str) -> DataFra
     tables = {name: getattr(t, name) for name, _, _ in DIMENSIONS}
     for name, df in tables.items():
         write_replace(df, f"{root}/dim_{name}")
-    stored = {name: spark.read.schema(df.schema).parquet(f"{root}/dim_{name}") for name, df in tables.items()}
-    write_replace(dimension_violations(stored), f"{root}/dim_violations")
+    copies = {name: spark.read.schema(df.schema).parquet(f"{root}/dim_{name}") for name, df in tables.items()}
+    write_replace(dimension_violations(copies), f"{root}/dim_violations")
     return spark.read.parquet(f"{root}/dim_violations")
 
 
@@ -96,7 +99,7 @@ def load_transactions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip invalid files (recorded with reason); store each transaction once, first delivery kept."""
     t = BankTables(spark, data_dir)
     root = new_run_dir(spark, "facts-strict")
-    status = file_status(t.transactions, t.cards)
+    status = stored(file_status(t.transactions, t.cards), "file-status")
     write_replace(status.where(F.col("reason").isNotNull()).select("batch_date", "reason"), f"{root}/rejected_files")
     ok = status.where(F.col("reason").isNull()).select("batch_date")
     rows = first_deliveries(t.transactions.join(ok, "batch_date", "left_semi"))
@@ -104,6 +107,25 @@ def load_transactions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TRANSACTIONS).parquet(f"{root}/fact_transactions").select(*TX_COLUMNS)
 
 
+def facts_with_terminal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded transaction with the key of the terminal version that it used, and that version's start.
+
+    The version is the live one at the transaction's time as far as its own file's
+    day knew, so a transaction dated after its file takes the version of that
+    day's list. Keys and rows of earlier days stay the same when later days are loaded.
+    """
+    root = new_run_dir(spark, "keyed-facts")
+    write_partitions(with_version_keys(strict_history(spark, data_dir)).withColumn("batch_date", F.to_date("start_dttm")),
+                     f"{root}/terminal_versions", ["batch_date"])
+    versions = spark.read.parquet(f"{root}/terminal_versions")
+    known = load_transactions_strict(spark, data_dir).select(
+        "transaction_id", "batch_date", "terminal", F.least("transaction_date", batch_ts(F.col("batch_date"))).alias("_at"))
+    keyed = join_live_version(known, versions, "terminal", "_at", values=("terminal_key",)).drop("_at")
+    write_partitions(keyed, f"{root}/facts", ["batch_date"])
+    return spark.read.schema(keyed.schema).parquet(f"{root}/facts").select(
+        "transaction_id", "batch_date", "terminal", "terminal_key", "start_dttm")
+
+
 def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every blacklist row appended with renamed columns, partitioned by file day."""
     t = BankTables(spark, data_dir)

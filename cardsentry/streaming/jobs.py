@@ -60,10 +60,13 @@ class TransactionStore:
     def quarantine(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA)
 
-    def delivered(self) -> DataFrame:
-        """The first delivery of every transaction with a card, those on unknown cards included."""
-        rows = self.facts().select(*TX_COLUMNS, "event_day").unionByName(
-            self.quarantine().select(*TX_COLUMNS, "event_day"))
+    def delivered(self, days: list[dt.date]) -> DataFrame:
+        """The first delivery of every transaction of ``days`` with a card, those on unknown cards included.
+
+        Days are chosen before repeats are removed, so only their partitions are read.
+        """
+        of_days = F.col("event_day").isin(days)
+        rows = self.facts().where(of_days).select(*TX_COLUMNS).unionByName(self.quarantine().where(of_days).select(*TX_COLUMNS))
         return R.transactions_once(rows)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
@@ -105,7 +108,7 @@ class AlertStore:
         if not days:
             return
         context_days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
-        context = self.facts.delivered().where(F.col("event_day").isin(context_days)).select(*TX_COLUMNS)
+        context = self.facts.delivered(context_days)
         busy = R.busy_cards(self.facts.facts().where(F.col("event_day").isin(context_days)))
         alerts = self.rule(context, busy).withColumn("alert_day", F.col("event_dt")).where(F.col("alert_day").isin(days))
         # One marker row per recomputed day, so a day that lost all its alerts

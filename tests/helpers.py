@@ -25,8 +25,11 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(data_dir: str, sql: str, **tables) -> list[tuple]:
+    """Rows of a query over the tables of a folder and, by name, further Arrow tables."""
     con = duckdb.connect()
+    for name, table in tables.items():
+        con.register(name, table)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()
