@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from cardsentry.llm.common import stored
 from cardsentry.llm.shared_files import one_task_each, open_existing, open_new
@@ -123,8 +124,8 @@ class TokenFileReader:
 
 def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id",
                       text_col: str = "text", end_id: int = 1, file_tokens: int = 1 << 26,
-                      order: Column | None = None) -> DataFrame:
-    """Encode whole texts and write them in ascending id order, or in that of ``order``; returns the list of files.
+                      shuffled: bool = False) -> DataFrame:
+    """Encode whole texts and write them in ascending id order, or in a random one; returns the list of files.
 
     Each document's ids end with ``end_id``; a null text has that id alone.
     Rows without an id come first, and rows that repeat an id stand side by
@@ -136,15 +137,23 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col
     with open(path, encoding="utf-8") as source:
         definition = source.read()
     folder = new_run_dir(docs.sparkSession, "token-files")
+    largest = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id)
+    width = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(definition)
+        for batch in batches:
+            ids = [np.append(np.frombuffer(encoder.encode(text.as_py()), np.uint32), np.uint32(end_id)).astype(width).tobytes()
+                   for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], names=["id", "place", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(definition), TaskContext.get().partitionId()
-        end, writer, done = np.array([end_id], np.uint32), None, []
+        part, writer, done = TaskContext.get().partitionId(), None, []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            for doc_id, ids in zip(batch.column(0), batch.column(2), strict=True):
                 if writer is None:
                     writer = TokenFileWriter(f"{folder}/{part:06d}-{len(done):04d}-{uuid.uuid4().hex}.tok")
-                writer.add(doc_id.as_py(), np.append(np.frombuffer(encoder.encode(text.as_py()), np.uint32), end))
+                writer.add(doc_id.as_py(), np.frombuffer(ids.as_py(), width).astype(np.uint32))
                 if writer.n_tokens >= file_tokens:
                     writer.close()
                     done, writer = [*done, writer], None
@@ -157,10 +166,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col
             pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()),
                        ("n_tokens", pa.int64())]))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       (F.col(id_col).cast("long") if order is None else order).alias("place"))
-    placed = rows.repartitionByRange("place").sortWithinPartitions("place").select("id", "text")
-    files = stored(placed.mapInArrow(write, _FILES), "token-list")
+    doc_id = F.col(id_col).cast("long")
+    if shuffled:
+        # Ids take less room than texts, so texts are encoded before they move.
+        place = F.xxhash64(doc_id, F.monotonically_increasing_id())
+        encoded = docs.select(doc_id.alias("id"), place.alias("place"), F.col(text_col).alias("text")).mapInArrow(
+            encode, "id long, place long, ids binary")
+        written = encoded.repartition("place").sortWithinPartitions("place").mapInArrow(write, _FILES)
+    else:
+        # Finding the ranges reads the ids twice, so texts are encoded after they have moved.
+        rows = docs.select(doc_id.alias("id"), doc_id.alias("place"), F.col(text_col).alias("text"))
+        written = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(
+            lambda batches: write(encode(batches)), _FILES)
+    files = stored(written, "token-list")
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).drop("part", "seq")
 
