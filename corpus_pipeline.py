@@ -53,8 +53,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The documents are written in a random order, in which sources alternate at their shares and
     copies of a document lie apart.
     """
-    shuffled = F.xxhash64("doc_id", F.monotonically_increasing_id())
-    return read_token_files(write_token_files(docs, order=shuffled)).select(
+    return read_token_files(write_token_files(docs, shuffled=True)).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
