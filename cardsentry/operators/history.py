@@ -282,13 +282,13 @@ def join_live_version(facts: DataFrame, history: DataFrame, fact_key: str, ts: s
     place = F.when(F.size(timeline) > 1, F.aggregate(
         F.lit(_STEPS), F.lit(0),
         lambda i, step: F.when(F.get(timeline, i + step)["start_dttm"] <= at, i + step).otherwise(i))).otherwise(0)
-    found = F.col("_version")
-    valid = (found["start_dttm"] <= at) & (at <= found["end_dttm"])
+    valid = (F.col("start_dttm") <= at) & (at <= F.col("end_dttm"))
     return (
         facts.join(timelines, F.col(fact_key) == F.col("_h_key"), "left")
-        .withColumn("_version", F.get(timeline, place))
-        .withColumns({name: F.when(valid, found[name]) for name in (*values, "start_dttm")})
-        .drop("_h_key", "_timeline", "_version")
+        # A generated row is computed once, however many of its columns are read.
+        .select(*facts.columns, F.inline_outer(F.array(F.get(timeline, place))))
+        .withColumns({name: F.when(valid, F.col(name)) for name in (*values, "start_dttm")})
+        .drop("end_dttm")
     )
 
 
