@@ -40,6 +40,16 @@ def _table_bytes(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _squeezed(ids: np.ndarray) -> bytes:
+    """Ids of one document in byte planes, compressed, for their way between tasks."""
+    return zstandard.compress(np.ascontiguousarray(ids.view(np.uint8).reshape(len(ids), -1).T).tobytes(), 1)
+
+
+def _expanded(packed: bytes, width: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(width).ravel()
+
+
 class TokenFileWriter:
     """Writes documents' ids to one file."""
 
@@ -140,12 +150,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col
     largest = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id)
     width = np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
+    pack, unpack = (_squeezed, _expanded) if shuffled else (np.ndarray.tobytes, np.frombuffer)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
         for batch in batches:
-            ids = [np.append(np.frombuffer(encoder.encode(text.as_py()), np.uint32), np.uint32(end_id)).astype(width).tobytes()
+            ids = [np.append(np.frombuffer(encoder.encode(text.as_py()), np.uint32), np.uint32(end_id)).astype(width)
                    for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], names=["id", "place", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(map(pack, ids), pa.binary())], names=["id", "place", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer, done = TaskContext.get().partitionId(), None, []
@@ -153,7 +165,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, id_col
             for doc_id, ids in zip(batch.column(0), batch.column(2), strict=True):
                 if writer is None:
                     writer = TokenFileWriter(f"{folder}/{part:06d}-{len(done):04d}-{uuid.uuid4().hex}.tok")
-                writer.add(doc_id.as_py(), np.frombuffer(ids.as_py(), width).astype(np.uint32))
+                writer.add(doc_id.as_py(), unpack(ids.as_py(), width).astype(np.uint32))
                 if writer.n_tokens >= file_tokens:
                     writer.close()
                     done, writer = [*done, writer], None
