@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry.plans import terminals
 from cardsentry.schemas import TERMINAL_SNAPSHOTS
 
-QUERIES = ["diff_deleted"]
+QUERIES = ["diff_deleted", "scd2_current"]
 
 
 @pytest.fixture(scope="module")
