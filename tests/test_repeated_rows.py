@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry.plans import terminals
 from cardsentry.schemas import TERMINAL_SNAPSHOTS
 
-QUERIES = ["diff_deleted", "scd2_current", "scd2_delete", "scd2_merge", "scd2_rebuild"]
+QUERIES = ["diff_deleted", "scd2_current", "scd2_delete", "scd2_merge", "scd2_rebuild", "scd2_upsert"]
 
 
 @pytest.fixture(scope="module")
