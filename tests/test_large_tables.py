@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.operators.rules import alerts_by_load_day
+from cardsentry.operators.rules import alerts_by_load_day, first_delivery
 from cardsentry.operators.sequence import busy_keys, with_lags
 from cardsentry.plans.basics import join_left
 from cardsentry.schemas import BLACKLIST, CARDS, HISTORY, TRANSACTIONS
@@ -62,3 +62,15 @@ def test_report_of_past_days_reads_transactions_for_owners_and_for_sequences_onl
     seen.value = 0
     assert len(alerts.collect()) == 297
     assert seen.value <= 600
+
+
+def before_moving(rows):
+    """The steps of a plan that work on the source's rows where they are."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].rpartition("Exchange")[2]
+
+
+def test_first_deliveries_are_not_sorted_within_the_source(transactions, tmp_path):
+    transactions.union(transactions).write.parquet(f"{tmp_path}/twice")
+    once = first_delivery(transactions.sparkSession.read.parquet(f"{tmp_path}/twice"))
+    assert once.count() == 300
+    assert "Scan" in before_moving(once) and "Sort" not in before_moving(once)
