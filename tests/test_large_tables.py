@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.rules import alerts_by_load_day, first_delivery
 from cardsentry.operators.sequence import busy_keys, with_lags
-from cardsentry.plans.basics import join_left
+from cardsentry.plans.basics import join_left, repeated_deliveries
 from cardsentry.schemas import BLACKLIST, CARDS, HISTORY, TRANSACTIONS
 
 DAY = dt.date(2021, 3, 1)
@@ -74,3 +74,11 @@ def test_first_deliveries_are_not_sorted_within_the_source(transactions, tmp_pat
     once = first_delivery(transactions.sparkSession.read.parquet(f"{tmp_path}/twice"))
     assert once.count() == 300
     assert "Scan" in before_moving(once) and "Sort" not in before_moving(once)
+
+
+def test_repeated_deliveries_keep_nothing_per_id_within_the_source(spark, transactions, tmp_path):
+    again = transactions.limit(1).withColumn("batch_date", F.lit(dt.date(2021, 3, 2)))
+    transactions.union(again).union(again).write.parquet(f"{tmp_path}/card_transactions.parquet")
+    repeated = repeated_deliveries(spark, str(tmp_path))
+    assert [tuple(r)[1:] for r in repeated.collect()] == [(3, 2, DAY, dt.date(2021, 3, 2))]
+    assert "Scan" in before_moving(repeated) and "Aggregate" not in before_moving(repeated)
