@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cardsentry.operators.activity import activity_before
 from cardsentry.operators.rules import alerts_by_load_day, first_delivery
 from cardsentry.operators.sequence import busy_keys, with_lags
 from cardsentry.plans.basics import join_left, repeated_deliveries
@@ -82,3 +83,14 @@ def test_repeated_deliveries_keep_nothing_per_id_within_the_source(spark, transa
     repeated = repeated_deliveries(spark, str(tmp_path))
     assert [tuple(r)[1:] for r in repeated.collect()] == [(3, 2, DAY, dt.date(2021, 3, 2))]
     assert "Scan" in before_moving(repeated) and "Aggregate" not in before_moving(repeated)
+
+
+def test_activity_moves_each_transaction_twice_per_key_at_most(transactions, tmp_path):
+    transactions.write.parquet(f"{tmp_path}/once")
+    found = activity_before(transactions.sparkSession.read.parquet(f"{tmp_path}/once"))
+    assert found.count() == 300
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # What takes and loses effect is worked out where the rows of a day have met.
+    moves = [i for i, line in enumerate(plan.splitlines()) if "Exchange" in line and "_day" in line]
+    made = [i for i, line in enumerate(plan.splitlines()) if "Generate explode(" in line and "_at" in line]
+    assert len(made) == 2 and all(any(m > g for m in moves) for g in made)
