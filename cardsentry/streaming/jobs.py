@@ -27,7 +27,7 @@ from cardsentry.operators import rules as R
 from cardsentry.operators.history_store import HistoryStore, strict_merge
 from cardsentry.operators.loading import TX_COLUMNS
 from cardsentry.schemas import STRICT_REPORT, TERMINAL_SNAPSHOTS, TRANSACTIONS
-from cardsentry.sources.sinks import path_exists, read_or_empty, write_partitions
+from cardsentry.sources.sinks import read_or_empty, write_partitions, write_replace
 
 FACT_SCHEMA = T.StructType(
     list(TRANSACTIONS.fields)
@@ -63,22 +63,31 @@ class TransactionStore:
     def delivered(self, days: list[dt.date]) -> DataFrame:
         """The first delivery of every transaction of ``days`` with a card, those on unknown cards included.
 
-        Days are chosen before repeats are removed, so only their partitions are read.
+        Days are chosen before repeats are removed, so only their partitions are read. Facts
+        hold a transaction once, so only those in quarantine too are compared, and the others stay where they are.
         """
-        of_days = F.col("event_day").isin(days)
-        rows = self.facts().where(of_days).select(*TX_COLUMNS).unionByName(self.quarantine().where(of_days).select(*TX_COLUMNS))
-        return R.transactions_once(rows)
+        facts, unknown = [rows.where(F.col("event_day").isin(days)).select(*TX_COLUMNS) for rows in (self.facts(), self.quarantine())]
+        marked = facts.join(unknown.select(F.col("transaction_id").alias("_again")).distinct(), F.col("transaction_id") == F.col("_again"), "left")
+        once = F.col("_again").isNull() & F.col("transaction_id").isNotNull()
+        compared = R.first_delivery(marked.where(~once).drop("_again").unionByName(unknown))
+        return marked.where(once).drop("_again").unionByName(compared).where(F.col("card_num").isNotNull())
+
+    def _unknown_cards(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Cards of a micro-batch that are in no list. They are stored, so that Spark knows how few they are."""
+        path = f"{self.root}/unknown_cards/batch_id={batch_id}"
+        used = rows.where(F.col("card_num").isNotNull()).select(F.col("card_num").alias("_unknown")).distinct()
+        write_replace(used.join(self.known, F.col("_unknown") == F.col("_kc"), "left_anti"), path)
+        return self.spark.read.schema("_unknown string").parquet(path)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
         """Store a micro-batch; return the event days of its rows."""
         rows = batch.select(*TX_COLUMNS).withColumn("event_day", F.to_date("transaction_date"))
-        checked = rows.join(self.known, F.col("card_num") == F.col("_kc"), "left")
-        unknown = F.col("card_num").isNotNull() & F.col("_kc").isNull()
-        bad = checked.where(unknown).drop("_kc").withColumn("batch_id", F.lit(batch_id)).withColumn(
+        unknown, on_unknown = self._unknown_cards(rows, batch_id), F.col("card_num") == F.col("_unknown")
+        bad = rows.join(unknown, on_unknown, "left_semi").withColumn("batch_id", F.lit(batch_id)).withColumn(
             "reason", F.lit("unknown card")
         )
         write_partitions(bad, f"{self.root}/quarantine", ["batch_id"])
-        good = checked.where(~unknown).drop("_kc")
+        good = rows.join(unknown, on_unknown, "left_anti")
         days = _days(rows, "event_day")
         if not days:
             return []
